@@ -43,15 +43,16 @@ def with_ip_bytes(df: DataFrame, src: str, out: str) -> DataFrame:
     """
     tmp = f"__{out}_"
     s = F.col(src)
+    v6 = F.instr(s, ":") > 0   # the IPv6 steps run only for texts that can be IPv6
     df = (
-        df.withColumn(tmp + "tail4", F.regexp_extract(s, _V6_TAIL4, 2))
-        .withColumn(tmp + "head", F.regexp_extract(s, _V6_TAIL4, 1))
+        df.withColumn(tmp + "tail4", F.when(v6, F.regexp_extract(s, _V6_TAIL4, 2)))
+        .withColumn(tmp + "head", F.when(v6, F.regexp_extract(s, _V6_TAIL4, 1)))
     )
     tail4, head = F.col(tmp + "tail4"), F.col(tmp + "head")
     v4h = _v4_hex(tail4)
-    df = df.withColumn(tmp + "t", F.when(
+    df = df.withColumn(tmp + "t", F.when(v6, F.when(
         tail4 != "", F.concat(head, F.substring(v4h, 1, 4), F.lit(":"), F.substring(v4h, 5, 4))
-    ).otherwise(s))
+    ).otherwise(s)))
     t = F.col(tmp + "t")
     df = (
         df.withColumn(tmp + "gap", F.instr(t, "::") > 0)
@@ -59,16 +60,18 @@ def with_ip_bytes(df: DataFrame, src: str, out: str) -> DataFrame:
         .withColumn(tmp + "right", F.when(F.col(tmp + "gap"), F.substring_index(t, "::", -1)).otherwise(F.lit("")))
     )
     gap, left, right = F.col(tmp + "gap"), F.col(tmp + "left"), F.col(tmp + "right")
-    df = df.withColumn(tmp + "n", _group_count(left) + _group_count(right))
+    df = df.withColumn(tmp + "n", F.when(v6, _group_count(left) + _group_count(right)))
     n = F.col(tmp + "n")
     valid6 = ((t.rlike(_V6_FULL) & ~gap) | (t.rlike(_V6_GAP) & (n <= 7)))
     groups = F.when(
         gap, F.concat(_groups(left), F.array_repeat(F.lit("0"), F.lit(8) - n), _groups(right))
     ).otherwise(F.split(t, ":"))
-    hex32 = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
-    df = df.withColumn(out, F.when(s.rlike(IPV4_RE), F.unhex(_v4_hex(s))).when(
-        F.coalesce(valid6, F.lit(False)), F.unhex(hex32)))
-    return df.drop(*[tmp + x for x in ("tail4", "head", "t", "gap", "left", "right", "n")])
+    df = df.withColumn(tmp + "g", F.when(v6, groups))
+    g = F.col(tmp + "g")
+    hex32 = F.concat(*[F.lpad(g.getItem(i), 4, "0") for i in range(8)])
+    df = df.withColumn(out, F.when(v6, F.when(F.coalesce(valid6, F.lit(False)), F.unhex(hex32)))
+                       .when(s.rlike(IPV4_RE), F.unhex(_v4_hex(s))))
+    return df.drop(*[tmp + x for x in ("tail4", "head", "t", "gap", "left", "right", "n", "g")])
 
 
 def ip_to_bytes(s: Column) -> Column:

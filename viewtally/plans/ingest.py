@@ -63,6 +63,11 @@ def verdict_table(fold_out: DataFrame) -> DataFrame:
     """One row per distinct hit: ``gate_reason`` from dedup and the gates,
     ``reject_reason`` adding 'throttled', and ``admitted``."""
     verdicts, _ = folds.split_throttle_output(fold_out)
+    return finish_verdicts(verdicts)
+
+
+def finish_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Name the final reason of throttle verdict rows (reject_reason, accepted)."""
     reason = F.coalesce(F.col("reject_reason"), F.when(~F.col("accepted"), F.lit("throttled")))
     return verdicts.withColumn("_reason", reason).withColumnRenamed("reject_reason", "gate_reason") \
         .withColumnRenamed("_reason", "reject_reason").withColumn("admitted", F.col("reject_reason").isNull())

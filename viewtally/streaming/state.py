@@ -1,0 +1,313 @@
+"""Fold state carried between micro-batches.
+
+A row may arrive up to 72 hours after its time, so decisions for the last 72
+hours can still change. Each micro-batch re-folds only those *pending* rows,
+starting from a snapshot of every key's state at the horizon (the newest
+arrival time minus the lateness bound), and writes a new snapshot at the new
+horizon. Keys whose state can no longer influence any future row are
+dropped from the snapshot, so state stays bounded by recent traffic.
+
+The row logic is the batch folds' (``operators.folds``); these variants only
+add state rows in and snapshot rows out.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from viewtally.config import DEFAULT_SITE, Site, Throttle
+from viewtally.operators.folds import (
+    KIND_CMD, KIND_EVENT, KIND_HIT, ROW_GLOBAL, ROW_KEYED, ROW_PASS, US, _AddrState,
+    _event_batch, _ThrottleStep, _shuffle_partitions,
+)
+
+KIND_STATE = -1
+DEDUP_STATE = T.StructType([
+    T.StructField("client_id", T.StringType()), T.StructField("post_id", T.LongType()),
+    T.StructField("last_kept_us", T.LongType()),
+])
+THROTTLE_STATE = T.StructType([T.StructField("ip_hash", T.StringType())] + [
+    T.StructField(f, T.LongType()) for f in ("c1", "e1", "c2", "e2", "b1", "b2")])
+
+
+# ----------------------------------------------------------------- dedup
+
+def _dedup_state_fn(window_us: int, horizon_us: int):
+    def fold(batches):
+        last_id = None
+        key = None
+        last_kept = None
+        snap = None          # last kept time before the horizon, for the snapshot
+        snapped: list = []
+        schema = None
+
+        def flush():
+            if key is not None and snap is not None and snap >= horizon_us - window_us:
+                snapped.append((key[0], key[1], snap))
+
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            hid = rb.column("hit_id").to_numpy(zero_copy_only=False)
+            t = rb.column("t_us").to_numpy(zero_copy_only=False)
+            is_state = rb.column("is_state").to_numpy(zero_copy_only=False)
+            cl = rb.column("client_id").to_pylist()
+            po = rb.column("post_id").to_pylist()
+            keep = np.ones(n, dtype=bool)
+            out_mask = np.ones(n, dtype=bool)
+            for i in range(n):
+                if is_state[i]:
+                    out_mask[i] = False
+                    k = (cl[i], po[i])
+                    if k != key:
+                        flush()
+                        key, last_kept, snap = k, int(t[i]), int(t[i])
+                    continue
+                h = hid[i]
+                if h == last_id:
+                    out_mask[i] = False
+                    continue
+                last_id = h
+                c, p = cl[i], po[i]
+                if c is None or p is None:
+                    continue
+                k = (c, p)
+                ti = int(t[i])
+                if k != key:
+                    flush()
+                    key, last_kept, snap = k, None, None
+                if last_kept is None or ti - last_kept > window_us:
+                    last_kept = ti
+                    if ti < horizon_us:
+                        snap = ti
+                else:
+                    keep[i] = False
+            out = rb.append_column("kept", pa.array(keep))
+            schema = out.schema
+            yield out.filter(pa.array(out_mask))
+        flush()
+        if snapped and schema is not None:
+            yield _state_rows(snapped, schema)
+    return fold
+
+
+def _state_rows(snapped, schema):
+    m = len(snapped)
+    cols = {
+        "client_id": pa.array([s[0] for s in snapped], pa.string()),
+        "post_id": pa.array([s[1] for s in snapped], pa.int64()),
+        "t_us": pa.array([s[2] for s in snapped], pa.int64()),
+        "is_state": pa.array([True] * m, pa.bool_()),
+        "kept": pa.array([True] * m, pa.bool_()),
+    }
+    return pa.RecordBatch.from_arrays(
+        [cols[f.name] if f.name in cols else pa.nulls(m, f.type) for f in schema], schema=schema)
+
+
+def dedup_with_state(hits: DataFrame, state: DataFrame, horizon_us: int,
+                     site: Site = DEFAULT_SITE) -> DataFrame:
+    """Dedup fold over pending hits from a saved state.
+
+    ``state`` rows (client_id, post_id, last_kept_us) come from the previous
+    snapshot and are older than every pending hit. The result holds one row
+    per distinct hit with ``kept`` and ``is_state`` false, plus the state at
+    the horizon as rows with ``is_state`` true; split it with
+    ``split_dedup`` after materialising it once.
+    """
+    cols = hits.columns
+    h = hits.withColumn("t_us", F.unix_micros("ts")).withColumn("is_state", F.lit(False))
+    fill = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in cols if c not in ("client_id", "post_id")]
+    s = state.select("client_id", "post_id", *fill, F.col("last_kept_us").alias("t_us"),
+                     F.lit(True).alias("is_state")).select(*h.columns)
+    keyed = F.col("client_id").isNotNull() & F.col("post_id").isNotNull()
+    pkey = F.when(keyed, F.hash("client_id", "post_id")).otherwise(F.hash("hit_id"))
+    prepared = h.unionByName(s).repartition(pkey).sortWithinPartitions(
+        "client_id", "post_id", "t_us", F.desc("is_state"), "hit_id")
+    schema = T.StructType(prepared.schema.fields + [T.StructField("kept", T.BooleanType())])
+    return prepared.mapInArrow(_dedup_state_fn(int(site.dedup_window_s * US), horizon_us), schema)
+
+
+def split_dedup(out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    hits_out = out.where(~F.col("is_state")).drop("t_us", "is_state")
+    state_out = out.where(F.col("is_state")).select("client_id", "post_id", F.col("t_us").alias("last_kept_us"))
+    return hits_out, state_out
+
+
+# -------------------------------------------------------------- throttle
+
+def _throttle_state_fn(cfg: Throttle, horizon_us: int):
+    step = _ThrottleStep(cfg)
+
+    def live(s: _AddrState) -> bool:
+        return max(s.e1, s.e2, s.b1, s.b2) >= horizon_us
+
+    def fold(batches):
+        global_cmds: dict[int, tuple[int, int]] = {}
+        g_times: list[int] = []
+        g_tiers: list[int] = []
+        key = None
+        state = None
+        snapped = False
+        gi = 0
+        snaps: list = []
+        schema = None
+
+        def snapshot():
+            if key is not None and not snapped and live(state):
+                snaps.append((key, state.c1, state.e1, state.c2, state.e2, state.b1, state.b2))
+
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            sk = rb.column("sk").to_numpy(zero_copy_only=False)
+            kind = rb.column("kind").to_numpy(zero_copy_only=False)
+            keys = rb.column("ip_hash").to_pylist()
+            t = rb.column("t_us").to_numpy(zero_copy_only=False)
+            rid = rb.column("row_id").to_numpy(zero_copy_only=False)
+            tier = rb.column("tier").to_pylist()
+            st = {f: rb.column(f"s_{f}").to_pylist() for f in ("c1", "e1", "c2", "e2", "b1", "b2")}
+            accepted = np.ones(n, dtype=bool)
+            events: list = []
+            for i in range(n):
+                g = sk[i]
+                if g == ROW_GLOBAL:
+                    global_cmds[int(rid[i])] = (int(t[i]), tier[i])
+                    continue
+                if g == ROW_PASS:
+                    continue
+                if global_cmds and not g_times:
+                    ordered = sorted(global_cmds.values())
+                    g_times = [x[0] for x in ordered]
+                    g_tiers = [x[1] for x in ordered]
+                k = keys[i]
+                ti = int(t[i])
+                if k != key:
+                    if key is not None:
+                        # Apply the remaining commands before the horizon, then snapshot.
+                        while gi < len(g_times) and g_times[gi] < horizon_us:
+                            step.unblock(state, g_tiers[gi])
+                            gi += 1
+                        snapshot()
+                    key, state, snapped = k, _AddrState(), False
+                    if kind[i] == KIND_STATE:
+                        state = _AddrState(*(st[f][i] for f in ("c1", "e1", "c2", "e2", "b1", "b2")))
+                        gi = _first_pending(g_times, ti)
+                        continue
+                    gi = int(np.searchsorted(g_times, ti, side="right")) if g_times else 0
+                if not snapped and ti >= horizon_us:
+                    while gi < len(g_times) and g_times[gi] < horizon_us:
+                        step.unblock(state, g_tiers[gi])
+                        gi += 1
+                    snapshot()
+                    snapped = True
+                while gi < len(g_times) and g_times[gi] <= ti:
+                    step.unblock(state, g_tiers[gi])
+                    gi += 1
+                if kind[i] == KIND_CMD:
+                    step.unblock(state, tier[i])
+                    continue
+                ev: list = []
+                accepted[i] = step.hit(state, ti, ev)
+                for tr, at, exp in ev:
+                    events.append((k, tr, at, exp))
+            keep = (kind == KIND_HIT) & (sk != ROW_GLOBAL)
+            out = (rb.append_column("accepted", pa.array(accepted))
+                   .append_column("expires_us", pa.nulls(n, pa.int64())))
+            schema = out.schema
+            yield out.filter(pa.array(keep))
+            if events:
+                yield _event_batch(events, out.schema)
+        if key is not None:
+            while gi < len(g_times) and g_times[gi] < horizon_us:
+                step.unblock(state, g_tiers[gi])
+                gi += 1
+            snapshot()
+        if snaps and schema is not None:
+            yield _throttle_snap_batch(snaps, schema)
+    return fold
+
+
+def _first_pending(g_times: list[int], state_t: int) -> int:
+    """Index of the first global command after a snapshot stamped ``state_t``
+    (one microsecond before the horizon it was taken at)."""
+    if not g_times:
+        return 0
+    return int(np.searchsorted(g_times, state_t + 1, side="left"))
+
+
+def _throttle_snap_batch(snaps, schema: pa.Schema) -> pa.RecordBatch:
+    m = len(snaps)
+    cols = {
+        "sk": pa.array([ROW_KEYED] * m, pa.int32()),
+        "kind": pa.array([KIND_STATE] * m, pa.int32()),
+        "ip_hash": pa.array([s[0] for s in snaps], pa.string()),
+        "accepted": pa.array([False] * m, pa.bool_()),
+    }
+    for j, f in enumerate(("c1", "e1", "c2", "e2", "b1", "b2")):
+        cols[f"s_{f}"] = pa.array([s[j + 1] for s in snaps], pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [cols[f.name] if f.name in cols else pa.nulls(m, f.type) for f in schema], schema=schema)
+
+
+def throttle_with_state(candidates: DataFrame, passthrough: DataFrame, commands: DataFrame,
+                        state: DataFrame, prev_horizon_us: int, horizon_us: int,
+                        site: Site = DEFAULT_SITE) -> DataFrame:
+    """Throttle fold over pending hits from a saved state.
+
+    ``state`` is the snapshot at ``prev_horizon_us``; ``commands`` are the
+    unblock commands at or after that horizon. The result mixes verdict,
+    event and state rows; split it with ``split_throttle`` after
+    materialising it once.
+    """
+    n = _shuffle_partitions(candidates) * 4
+    cols = candidates.columns
+    sfields = [F.lit(None).cast("long").alias(f"s_{f}") for f in ("c1", "e1", "c2", "e2", "b1", "b2")]
+
+    def base(df, sk, kind, part, tcol, rid, tier):
+        return df.select(*cols, F.lit(sk).alias("sk"), F.lit(kind).alias("kind"), tcol.alias("t_us"),
+                         rid.alias("row_id"), tier.alias("tier"), part.alias("part"), *sfields)
+
+    hits = base(candidates, ROW_KEYED, KIND_HIT, F.pmod(F.hash("ip_hash"), F.lit(n)),
+                F.unix_micros("ts"), F.col("hit_id"), F.lit(None).cast("int"))
+    passed = base(passthrough, ROW_PASS, KIND_HIT, F.pmod(F.hash("hit_id"), F.lit(n)),
+                  F.unix_micros("ts"), F.col("hit_id"), F.lit(None).cast("int"))
+    fill = [F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in cols if c != "ip_hash"]
+    valid = commands.where(F.col("tier").isin(1, 2))
+    keyed = valid.where(F.col("ip_hash").isNotNull()).select(
+        "ip_hash", *fill, F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_CMD).alias("kind"),
+        F.unix_micros("ts").alias("t_us"), F.col("unblock_id").alias("row_id"), F.col("tier"),
+        F.pmod(F.hash("ip_hash"), F.lit(n)).alias("part"), *sfields)
+    everyone = valid.where(F.col("ip_hash").isNull()).select(
+        "ip_hash", *fill, F.lit(ROW_GLOBAL).alias("sk"), F.lit(KIND_CMD).alias("kind"),
+        F.unix_micros("ts").alias("t_us"), F.col("unblock_id").alias("row_id"), F.col("tier"),
+        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("part"), *sfields)
+    snap = state.select(
+        "ip_hash", *fill, F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_STATE).alias("kind"),
+        F.lit(prev_horizon_us - 1).cast("long").alias("t_us"), F.lit(-1).cast("long").alias("row_id"),
+        F.lit(None).cast("int").alias("tier"), F.pmod(F.hash("ip_hash"), F.lit(n)).alias("part"),
+        *[F.col(f).alias(f"s_{f}") for f in ("c1", "e1", "c2", "e2", "b1", "b2")])
+    merged = hits.unionByName(passed).unionByName(keyed.select(*hits.columns)) \
+        .unionByName(everyone.select(*hits.columns)).unionByName(snap.select(*hits.columns))
+    prepared = merged.repartition(_shuffle_partitions(candidates), "part").drop("part") \
+        .sortWithinPartitions("sk", "ip_hash", "t_us", "kind", "row_id")
+    schema = T.StructType(prepared.schema.fields + [
+        T.StructField("accepted", T.BooleanType()), T.StructField("expires_us", T.LongType())])
+    return prepared.mapInArrow(_throttle_state_fn(site.throttle, horizon_us), schema)
+
+
+def split_throttle(out: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(verdict rows, block/ban event rows, state rows) of ``throttle_with_state``."""
+    verdicts = out.where(F.col("kind") == KIND_HIT).drop(
+        "sk", "kind", "t_us", "row_id", "tier", "expires_us", *[f"s_{f}" for f in ("c1", "e1", "c2", "e2", "b1", "b2")])
+    events = out.where(F.col("kind") == KIND_EVENT).select(
+        "ip_hash", "tier", F.timestamp_micros("t_us").alias("at"), F.timestamp_micros("expires_us").alias("expires_at"))
+    new_state = out.where(F.col("kind") == KIND_STATE).select(
+        "ip_hash", *[F.col(f"s_{f}").alias(f) for f in ("c1", "e1", "c2", "e2", "b1", "b2")])
+    return verdicts, events, new_state
+
