@@ -20,6 +20,33 @@ from viewtally.sources import ip_ranges
 from viewtally.sources.tables import read_table
 
 
+# DuckDB reference for read_hits and clean_hits over the raw ``hits`` table.
+READ_HITS_SQL = """
+WITH h AS (SELECT DISTINCT ON (hit_id) * FROM hits),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM h),
+j AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_obj FROM v)
+SELECT hit_id, ts, post_id, client_id,
+       CAST(coalesce(strlen(body), 0) AS INTEGER) AS body_bytes,
+       is_obj AS body_json,
+       CASE WHEN is_obj AND json_type(doc, '$.referrer') = 'VARCHAR'
+            THEN json_extract_string(doc, '$.referrer') END AS body_referrer,
+       CASE WHEN is_obj AND json_type(doc, '$.session_id') = 'VARCHAR'
+            THEN json_extract_string(doc, '$.session_id') END AS body_session_id
+FROM j
+"""
+
+CLEAN_HITS_SQL = """
+WITH r AS (""" + READ_HITS_SQL + """),
+x AS (SELECT r.hit_id, r.body_referrer, r.body_session_id, h.header_referrer
+      FROM r JOIN (SELECT DISTINCT ON (hit_id) hit_id, header_referrer FROM hits) h USING (hit_id))
+SELECT hit_id,
+       substr(CASE WHEN coalesce(body_referrer, '') <> '' THEN body_referrer
+                   WHEN coalesce(header_referrer, '') <> '' THEN header_referrer ELSE '' END, 1, 2048) AS referrer,
+       coalesce(substr(regexp_replace(body_session_id, '[^A-Za-z0-9]', '', 'g'), 1, 64), '') AS session_id
+FROM x
+"""
+
+
 def read_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per distinct hit_id with the JSON body parsed."""
     return hit_source.read_hits(spark, source_dir)

@@ -68,6 +68,28 @@ class RollupStore:
         return self.spark.read.schema(self.SCHEMAS[self.table]).parquet(out)
 
 
+# DuckDB references over the raw missing-page log.
+ROLLUP_NOT_FOUND_SQL = """
+SELECT substr('https://www.site.example' || coalesce(url, ''), 1, 512) AS url,
+       substr(coalesce(referrer, ''), 1, 512) AS referrer,
+       CAST(count(*) AS BIGINT) AS hits, min(ts) AS first_seen, max(ts) AS last_seen
+FROM not_found_hits
+GROUP BY 1, 2
+"""
+
+NOT_FOUND_TOTALS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS pairs, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits
+FROM (""" + ROLLUP_NOT_FOUND_SQL + """)
+"""
+
+TOP_NOT_FOUND_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, last_seen DESC, url, referrer) AS INTEGER) AS rank,
+       url, referrer, hits, first_seen, last_seen
+FROM (""" + ROLLUP_NOT_FOUND_SQL + """)
+QUALIFY rank <= 50
+"""
+
+
 # ------------------------------------------------------------------ queries
 
 def rollup_not_found(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

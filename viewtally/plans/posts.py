@@ -25,6 +25,45 @@ INTERNAL_TYPES = (
 )
 
 
+# DuckDB references over the raw tables, for the queries SQL can state fully.
+COUNTS_FOR_POSTS_SQL = """
+SELECT p.post_id, CAST(coalesce(c.lifetime_views, 0) AS BIGINT) AS views
+FROM (SELECT DISTINCT post_id FROM posts WHERE post_id > 0 AND status = 'publish') p
+LEFT JOIN counters c USING (post_id)
+"""
+
+OVERRIDE_COUNTERS_SQL = """
+SELECT e.edit_id, e.post_id,
+       CAST(coalesce(lag(abs(e.new_count)) OVER (PARTITION BY e.post_id ORDER BY e.ts, e.edit_id),
+                     c.lifetime_views, 0) AS BIGINT) AS old_count,
+       CAST(abs(e.new_count) AS BIGINT) AS new_count
+FROM counter_edits e LEFT JOIN counters c USING (post_id)
+"""
+
+SEARCH_POSTS_SQL = """
+WITH c AS (
+  SELECT post_id, title, published_at, coalesce(title, '') AS t
+  FROM posts
+  WHERE status = 'publish'
+    AND post_type NOT IN ('revision', 'nav_menu_item', 'attachment', 'custom_css', 'customize_changeset',
+                          'oembed_cache', 'user_request', 'wp_block', 'wp_template', 'wp_template_part',
+                          'wp_global_styles', 'wp_navigation')
+    AND (contains(lower(coalesce(title, '')), 'ai') OR contains(lower(coalesce(content, '')), 'ai')
+         OR contains(lower(coalesce(excerpt, '')), 'ai'))
+), tiered AS (
+  SELECT *, CASE WHEN t = 'AI' OR contains(t, ' AI ') OR starts_with(t, 'AI ') OR ends_with(t, ' AI')
+                      OR contains(t, ' AI:') OR contains(t, ' AI.') OR contains(t, ' AI,') THEN 0
+                 WHEN contains(t, 'AI') THEN 1
+                 WHEN contains(lower(t), 'ai') THEN 2 ELSE 3 END AS tier
+  FROM c
+)
+SELECT CAST(row_number() OVER (ORDER BY tier, published_at DESC, post_id DESC) AS INTEGER) AS rank,
+       post_id, CAST(tier AS INTEGER) AS tier, title, published_at
+FROM tiered
+QUALIFY rank <= 50
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def post_labels(posts: DataFrame) -> DataFrame:
