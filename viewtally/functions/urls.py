@@ -29,10 +29,15 @@ def ascii_lower(c: Column) -> Column:
     return F.translate(c, _UPPER, _LOWER)
 
 
+def url_host(ref: Column) -> Column:
+    """Host of a URL (case and 'www.' kept); '' when it has no authority."""
+    auth = F.regexp_extract(ref, _AUTHORITY_RE, 1)
+    return F.regexp_replace(F.regexp_replace(auth, r"^.*@", ""), r":[0-9]*$", "")
+
+
 def referrer_host(ref: Column) -> Column:
     """Host of a URL (case and 'www.' kept), or the whole string when it has none."""
-    auth = F.regexp_extract(ref, _AUTHORITY_RE, 1)
-    host = F.regexp_replace(F.regexp_replace(auth, r"^.*@", ""), r":[0-9]*$", "")
+    host = url_host(ref)
     return F.when(host == "", ref).otherwise(host)
 
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,39 +229,35 @@ def _event_batch(events, arrow_schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def throttle(candidates: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE,
-             passthrough: DataFrame | None = None) -> DataFrame:
-    """Run the throttle and ban over ``candidates`` in (ts, hit_id) order per ip_hash.
+def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE,
+             decide: Column | None = None) -> DataFrame:
+    """Run the throttle and ban over ``hits`` in (ts, hit_id) order per ip_hash.
 
-    ``candidates`` must have hit_id, ts and ip_hash; other columns pass
-    through. Rows of ``passthrough`` (same columns) get accepted = true
-    without touching any state. ``unblocks`` rows (unblock_id, ts, ip_hash,
-    tier) clear a tier's block and count; a NULL ip_hash clears every address.
-    The result has every input hit once, with ``accepted``, plus one row per
-    block or ban start (kind = 2) carrying ip_hash, tier, t_us and expires_us.
+    ``hits`` must have hit_id, ts and ip_hash; other columns pass through.
+    Rows where ``decide`` is false get accepted = true without touching any
+    state. The flag only steers partitioning and sort order, never filters,
+    so no predicate is pushed back into the expressions that built the
+    columns. ``unblocks`` rows (unblock_id, ts, ip_hash, tier) clear a tier's
+    block and count; a NULL ip_hash clears every address. The result has
+    every input hit once, with ``accepted``, plus one row per block or ban
+    start (kind = 2) carrying ip_hash, tier, t_us and expires_us.
     """
-    n = _shuffle_partitions(candidates) * 4
-    cols = candidates.columns
-    hits = candidates.select(
+    n = _shuffle_partitions(hits) * 4
+    cols = hits.columns
+    flag = F.lit(True) if decide is None else F.coalesce(decide, F.lit(False))
+    marked = hits.withColumn("_decide", flag)
+    rows = marked.select(
         *cols,
-        F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_HIT).alias("kind"),
+        F.when(F.col("_decide"), F.lit(ROW_KEYED)).otherwise(F.lit(ROW_PASS)).alias("sk"),
+        F.lit(KIND_HIT).alias("kind"),
         F.unix_micros("ts").alias("t_us"), F.col("hit_id").alias("row_id"),
         F.lit(None).cast("int").alias("tier"),
-        F.pmod(F.hash("ip_hash"), F.lit(n)).alias("part"),
+        F.pmod(F.when(F.col("_decide"), F.hash("ip_hash")).otherwise(F.hash("hit_id")), F.lit(n)).alias("part"),
     )
-    parts = [hits]
-    if passthrough is not None:
-        parts.append(passthrough.select(
-            *cols,
-            F.lit(ROW_PASS).alias("sk"), F.lit(KIND_HIT).alias("kind"),
-            F.unix_micros("ts").alias("t_us"), F.col("hit_id").alias("row_id"),
-            F.lit(None).cast("int").alias("tier"),
-            F.pmod(F.hash("hit_id"), F.lit(n)).alias("part"),
-        ))
+    merged = rows
     if unblocks is not None:
         valid = unblocks.where(F.col("tier").isin(1, 2))
-        fill = [F.lit(None).cast(candidates.schema[c].dataType).alias(c)
-                for c in cols if c != "ip_hash"]
+        fill = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in cols if c != "ip_hash"]
         keyed = valid.where(F.col("ip_hash").isNotNull()).select(
             F.col("ip_hash"), *fill,
             F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_CMD).alias("kind"),
@@ -276,12 +272,9 @@ def throttle(candidates: DataFrame, unblocks: DataFrame | None, site: Site = DEF
             F.unix_micros("ts").alias("t_us"), F.col("unblock_id").alias("row_id"),
             F.col("tier"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("part"),
         )
-        parts += [keyed.select(*hits.columns), everyone.select(*hits.columns)]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+        merged = merged.unionByName(keyed.select(*rows.columns)).unionByName(everyone.select(*rows.columns))
     prepared = (
-        merged.repartition(_shuffle_partitions(candidates), "part")
+        merged.repartition(_shuffle_partitions(hits), "part")
         .drop("part")
         .sortWithinPartitions("sk", "ip_hash", "t_us", "kind", "row_id")
     )

@@ -117,7 +117,7 @@ def throttle_hits(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SIT
     v = _verdicts(spark, source_dir, site).where(F.col("gate_reason").isNull()) \
         .select("hit_id", "ts", "ip_hash", "is_admin")
     fold = (F.col("ip_hash") != "") & ~F.coalesce(F.col("is_admin"), F.lit(False))
-    out = folds.throttle(v.where(fold), None, site, passthrough=v.where(~fold))
+    out = folds.throttle(v, None, site, decide=fold)
     verdicts, _ = folds.split_throttle_output(out)
     return verdicts.select("hit_id", "accepted")
 

@@ -42,21 +42,33 @@ HIT_COLUMNS = [
 ]
 
 
-def prepare_hits(hits_raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Row-local enrichment of raw hits; copies are still present."""
+# Raw request fields the rules read; user_agent and logged_at are not needed.
+RAW_COLUMNS = [
+    "hit_id", "ts", "post_id", "client_id", "body", "header_referrer", "remote_addr", "cdn_client_ip",
+    "forwarded_for", "real_ip", "cdn_country", "token_valid", "is_admin",
+]
+
+
+def prepare_hits(hits_raw: DataFrame, site: Site = DEFAULT_SITE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row-local enrichment of raw hits: body members, cleaned fields, addresses and hashes."""
     parsed = with_clean_fields(parse_body(hits_raw), site)
-    return addresses.with_addresses(parsed, site).select(*HIT_COLUMNS)
+    return addresses.with_addresses(parsed, site).select(*HIT_COLUMNS, *keep)
 
 
-def judge_hits(prepared: DataFrame, posts: DataFrame, unblocks: DataFrame | None,
+def judge_hits(hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None,
                site: Site = DEFAULT_SITE) -> DataFrame:
-    """Fold output: one verdict row per distinct hit plus block/ban event rows."""
-    gated = admission.admit(folds.dedup_views(prepared, site), posts, site)
+    """Fold output: one verdict row per distinct hit plus block/ban event rows.
+
+    Parsing runs after the dedup shuffle, so it is spread over the shuffle's
+    partitions whatever the layout of the input files.
+    """
+    deduped = folds.dedup_views(hits_raw.select(*RAW_COLUMNS), site)
+    gated = admission.admit(prepare_hits(deduped, site, keep=("kept",)), posts, site)
     needs_fold = (
         F.col("reject_reason").isNull() & (F.col("ip_hash") != "")
         & ~F.coalesce(F.col("is_admin"), F.lit(False))
     )
-    return folds.throttle(gated.where(needs_fold), unblocks, site, passthrough=gated.where(~needs_fold))
+    return folds.throttle(gated, unblocks, site, decide=needs_fold)
 
 
 def verdict_table(fold_out: DataFrame) -> DataFrame:
@@ -103,10 +115,19 @@ class Rollups:
     ranges: DataFrame
 
 
+INGEST_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
 def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
                out_dir: str | None = None) -> Rollups:
     """Run the whole batch job over ``source_dir`` and write every table to ``out_dir``."""
     out = out_dir or store.new_store(spark, "ingest")
+    with store.job_conf(spark, **INGEST_CONF):
+        _write_ingest(spark, source_dir, site, out)
+    return open_rollups(spark, out)
+
+
+def _write_ingest(spark: SparkSession, source_dir: str, site: Site, out: str) -> None:
 
     def p(name: str) -> str:
         return os.path.join(out, name)
@@ -118,7 +139,7 @@ def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
 
     posts = read_table(spark, source_dir, "posts")
     unblocks = read_table(spark, source_dir, "unblocks")
-    fold_out = judge_hits(prepare_hits(read_hit_log(spark, source_dir), site), posts, unblocks, site)
+    fold_out = judge_hits(read_hit_log(spark, source_dir), posts, unblocks, site)
     store.write_table(fold_out, p("fold"))
     fold_out = spark.read.parquet(p("fold"))
 
@@ -145,7 +166,6 @@ def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
     views = store.read_stored(spark, p("views"), schemas.VIEWS)
     store.write_table(rollups.lifetime_counters(read_table(spark, source_dir, "counters"), views),
                       p("counters"))
-    return open_rollups(spark, out)
 
 
 def open_rollups(spark: SparkSession, out: str) -> Rollups:

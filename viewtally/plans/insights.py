@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewtally.config import DEFAULT_SITE, Site
 from viewtally.functions.num import pct_change, ratio, share_pct
 from viewtally.functions.timecols import end_of, lit_date, lit_ts, start_of, to_date, to_instant, utc_date
-from viewtally.plans.common import PERIOD_FROM, PERIOD_TO, attach_row, hours_between, one_row, sum0, top_n
+from viewtally.plans.common import PERIOD_FROM, PERIOD_TO, attach_row, hours_between, one_row, sum0, top_n, top_n_per
 from viewtally.plans.ingest import ingested
 from viewtally.plans.posts import attach
 from viewtally.plans.referrers import labelled
@@ -89,11 +89,12 @@ def trending_posts(spark: SparkSession, source_dir: str, first_day=PERIOD_FROM,
         sum0(F.when(h.between(lit_ts(ps), lit_ts(pe)), F.col("views"))).alias("prev_views"))
     cand = top_n(per.where(F.col("views") > 0), [F.desc("views"), F.asc("post_id")], candidates, "cand_rank") \
         .withColumn("pct", pct_change(F.col("views"), F.col("prev_views")))
-    # Every list below works on at most ``candidates`` rows.
-    top = top_n(cand, [F.asc("cand_rank")], per_list).withColumn("list", F.lit("top"))
-    up = top_n(cand.where(F.col("pct") > 0), [F.desc("pct"), F.asc("cand_rank")], per_list).withColumn("list", F.lit("up"))
-    down = top_n(cand.where(F.col("pct") < 0), [F.asc("pct"), F.asc("cand_rank")], per_list).withColumn("list", F.lit("down"))
-    lists = top.unionByName(up).unionByName(down)
+    # One pass over at most ``candidates`` rows: each row joins the lists it qualifies for.
+    lists = cand.withColumn("list", F.explode(F.array(
+        F.lit("top"), F.when(F.col("pct") > 0, F.lit("up")), F.when(F.col("pct") < 0, F.lit("down"))))) \
+        .where(F.col("list").isNotNull())
+    order = F.when(F.col("list") == "top", F.lit(0)).when(F.col("list") == "up", -F.col("pct")).otherwise(F.col("pct"))
+    lists = top_n_per(lists.withColumn("_o", order), ["list"], [F.asc("_o"), F.asc("cand_rank")], per_list)
     return attach(lists, read_posts(spark, source_dir)).select(
         "list", F.col("rank").cast("int"), "post_id", "title", "url",
         F.col("views").cast("long"), F.col("prev_views").cast("long"), "pct")

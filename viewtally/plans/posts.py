@@ -373,7 +373,7 @@ def post_referrers(spark: SparkSession, source_dir: str, limit: int = 10, site:
 
 def post_timeline(spark: SparkSession, source_dir: str, now=NOW, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per post and day over 180 days: views, self-referred views, top external referrer."""
-    from viewtally.functions.urls import referrer_host, self_nowww
+    from viewtally.functions.urls import self_nowww, url_host
     n = to_instant(now)
     r = ingested(spark, source_dir, site)
     since = lit_ts(n - dt.timedelta(days=180))
@@ -381,7 +381,7 @@ def post_timeline(spark: SparkSession, source_dir: str, now=NOW, site: Site = DE
         .agg(F.sum("views").alias("views"))
     refs = r.referrers.where(F.col("hour") >= since) \
         .groupBy("post_id", utc_date(F.col("hour")).alias("day"), "referrer").agg(F.sum("views").alias("rv")) \
-        .withColumn("is_self", self_nowww(referrer_host(F.col("referrer")), site.host))
+        .withColumn("is_self", self_nowww(url_host(F.col("referrer")), site.host))
     self_hits = refs.where("is_self").groupBy("post_id", "day").agg(F.sum("rv").alias("self_hits"))
     ext = top_n_per(refs.where(~F.col("is_self")), ["post_id", "day"], [F.desc("rv"), F.asc("referrer")], 1)
     ext = ext.select("post_id", "day", F.col("referrer").alias("top_ref"), F.col("rv").alias("ref_hits"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,3 +57,24 @@ def cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def job_conf(spark: SparkSession, **settings: str):
+    """Apply SQL settings for the actions run inside the block, then restore them.
+
+    The ingest job turns off constraint propagation: its plans carry wide
+    parsing expressions, and inferring constraints over their aliases costs
+    the optimizer far more than any filter it could derive.
+    """
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
