@@ -142,3 +142,14 @@ def test_body_and_cleaning(spark):
     assert rows[0].ref == "https://a.example/" and rows[0].sid == "AbCd"
     assert rows[1].ref == "https://www.site.example/?p=1" and rows[1].sid == ""
     assert rows[5].body_bytes == 0 and len(rows[6].sid) == 64
+
+
+def test_entity_decoding(spark):
+    from viewtally.functions.text import decode_entities, short_title
+    titles = ["&quot;x&quot; &apos; &#039; &#x27; &amp;amp;", "Fi &#8217; &hellip; &bogus; &#0; & plain", None, ""]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r.d for r in df.select(decode_entities(F.col("t")).alias("d")).collect()]
+    assert got == ["\"x\" ' ' ' &amp;", "Fi ’ … &bogus; &#0; & plain", None, ""]
+    long = spark.createDataFrame([("x" * 53,), ("y" * 52,)], "t string")
+    cut = [r.s for r in long.select(short_title(F.col("t")).alias("s")).collect()]
+    assert cut == ["x" * 49 + "…", "y" * 52]

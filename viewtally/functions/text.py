@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 _NAMED = {**{k: chr(v) for k, v in name2codepoint.items()}, "apos": "'"}
 
 
+def _sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The map as one SQL literal: a single expression instead of hundreds of literals.
+_NAMED_SQL = "map(" + ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in sorted(_NAMED.items())) + ")"
+
+
 def _named_map() -> Column:
-    return F.create_map(*[x for k, v in sorted(_NAMED.items()) for x in (F.lit(k), F.lit(v))])
+    return F.expr(_NAMED_SQL)
 
 
 def _codepoint_char(n: Column) -> Column:

@@ -188,19 +188,23 @@ def open_rollups(spark: SparkSession, out: str) -> Rollups:
     )
 
 
-_RUNS: dict[tuple, str] = {}
+_RUNS: dict[tuple, Rollups] = {}
 _LOCK = threading.Lock()
 
 
 def ingested(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> Rollups:
-    """The rollups of ``source_dir``, ingesting it once per Spark application."""
+    """The rollups of ``source_dir``, ingesting it once per Spark application.
+
+    The opened tables are kept too: DataFrames are immutable plans, so every
+    report shares them instead of listing the stored files again.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), site)
     with _LOCK:
-        out = _RUNS.get(key)
-        if out is None:
-            out = run_ingest(spark, source_dir, site).path
-            _RUNS[key] = out
-    return open_rollups(spark, out)
+        tables = _RUNS.get(key)
+        if tables is None:
+            tables = run_ingest(spark, source_dir, site)
+            _RUNS[key] = tables
+    return tables
 
 
 def ingest_hit_log(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
