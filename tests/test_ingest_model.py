@@ -71,3 +71,29 @@ def test_rollups(both):
     geo = r.geo.toPandas().groupby("country_code")["views"].sum().sort_index()
     gw = adm.groupby("country_code").size().sort_index()
     assert geo.to_dict() == gw.to_dict()
+
+
+def _cmp(got, want, keys):
+    g = sorted(tuple(r[k] for k in keys) for r in got.collect())
+    w = sorted(tuple(r[k] for k in keys) for r in want.to_dict("records"))
+    assert g == w
+
+
+def test_other_rollups(both):
+    r, (_, adm, _, _) = both
+    adm = adm.copy()
+    adm["hour"] = adm["hour"].dt.tz_convert(None).dt.to_pydatetime()
+    adm["day"] = [h.date() for h in adm["hour"]]
+    refs = adm[adm.referrer != ""].assign(referrer=lambda d: d.referrer.str.slice(0, 512))
+    want = refs.groupby(["post_id", "hour", "referrer"]).size().rename("views").reset_index()
+    got = r.referrers.toPandas()
+    got["hour"] = pd.to_datetime(got["hour"]).dt.tz_localize(None) if pd.to_datetime(got["hour"]).dt.tz is None \
+        else pd.to_datetime(got["hour"]).dt.tz_convert(None)
+    a = got.sort_values(["post_id", "hour", "referrer"]).reset_index(drop=True)
+    b = want.sort_values(["post_id", "hour", "referrer"]).reset_index(drop=True)
+    assert len(a) == len(b) and a["views"].sum() == b["views"].sum()
+    assert (a["referrer"].tolist(), a["views"].tolist()) == (b["referrer"].tolist(), b["views"].tolist())
+    vis = adm[adm.visitor_hash != ""][["visitor_hash", "post_id", "day"]].drop_duplicates()
+    _cmp(r.visitors, vis, ["visitor_hash", "post_id", "day"])
+    ses = adm[adm.session_id != ""].groupby(["session_id", "post_id"])["day"].min().reset_index()
+    _cmp(r.sessions, ses, ["session_id", "post_id", "day"])

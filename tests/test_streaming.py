@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from viewtally.plans.ingest import run_ingest
 from viewtally.plans.maintenance import rollup_not_found
@@ -30,7 +31,9 @@ def _rows(df, keys):
     return sorted(tuple(r[k] for k in keys) + (r["views"],) for r in df.collect())
 
 
-def test_hit_stream_equals_batch_across_restart(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hit_stream_equals_batch_across_restart(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staged = os.path.join(work, "incoming")
     files = _split(os.path.join(small_dir, "hits.parquet"), os.path.join(work, "all"), "logged_at", 6)
