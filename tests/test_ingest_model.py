@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import model
+from viewtally.config import Site
 from viewtally.plans.ingest import run_ingest
 
 
@@ -15,10 +16,14 @@ def _load(d, name):
     return pd.read_parquet(os.path.join(d, f"{name}.parquet"))
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=[("sf0.001", None), ("odd", None), ("odd", 5)],
+                ids=["small", "odd", "odd-split-hot-keys"])
 def both(request, spark, data_root):
-    d = os.path.join(data_root, request.param)
-    spark_out = run_ingest(spark, d)
+    folder, hot_rows = request.param
+    d = os.path.join(data_root, folder)
+    # A tiny hot-key threshold splits almost every key into idle-gap segments.
+    site = Site() if hot_rows is None else Site(hot_key_rows=hot_rows)
+    spark_out = run_ingest(spark, d, site)
     ref = model.ingest(_load(d, "hits"), _load(d, "posts"), _load(d, "ip_ranges"), _load(d, "unblocks"))
     return spark_out, ref
 
@@ -97,3 +102,11 @@ def test_other_rollups(both):
     _cmp(r.visitors, vis, ["visitor_hash", "post_id", "day"])
     ses = adm[adm.session_id != ""].groupby(["session_id", "post_id"])["day"].min().reset_index()
     _cmp(r.sessions, ses, ["session_id", "post_id", "day"])
+
+
+def test_read_floods_same_when_keys_split(spark, data_root):
+    from viewtally.operators import folds
+    v = run_ingest(spark, os.path.join(data_root, "odd")).verdicts.select("hit_id", "ts", "ip_hash")
+    whole = sorted(folds.flag_read_floods(v, Site()).collect())
+    split = sorted(folds.flag_read_floods(v, Site(hot_key_rows=3)).collect())
+    assert whole == split and any(r.limited for r in whole)

@@ -43,6 +43,8 @@ class Site:
     throttle: Throttle = field(default_factory=Throttle)
     read_limit: int = 120
     read_window_s: float = 60.0
+    # Keys with more rows than this are folded in idle-gap segments by many tasks.
+    hot_key_rows: int = 2_000_000
 
 
 DEFAULT_SITE = Site()

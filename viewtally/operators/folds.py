@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtally.config import DEFAULT_SITE, Site, Throttle
+from viewtally.operators.segments import with_segments
 
 US = 1_000_000
 NEG = -(1 << 62)
@@ -48,6 +49,7 @@ def _dedup_fn(window_us: int):
             t = rb.column("t_us").to_numpy(zero_copy_only=False)
             cl = rb.column("client_id").to_pylist()
             po = rb.column("post_id").to_pylist()
+            sg = rb.column("seg").to_pylist()
             keep = np.ones(n, dtype=bool)
             first = np.ones(n, dtype=bool)
             for i in range(n):
@@ -59,7 +61,7 @@ def _dedup_fn(window_us: int):
                 c, p = cl[i], po[i]
                 if c is None or p is None:
                     continue
-                key = (c, p)
+                key = (c, p, sg[i])
                 ti = t[i]
                 if key != last_key:
                     last_key, last_kept = key, ti
@@ -81,15 +83,13 @@ def dedup_views(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     and are spread by hit id, so they never pile up in one task.
     """
     keyed = F.col("client_id").isNotNull() & F.col("post_id").isNotNull()
-    pkey = F.when(keyed, F.hash("client_id", "post_id")).otherwise(F.hash("hit_id"))
-    prepared = (
-        hits.withColumn("t_us", F.unix_micros("ts"))
-        .repartition(pkey)
-        .sortWithinPartitions("client_id", "post_id", "t_us", "hit_id")
-    )
-    schema = T.StructType(prepared.schema.fields + [T.StructField("kept", T.BooleanType())])
     window_us = int(round(site.dedup_window_s * US))
-    return prepared.mapInArrow(_dedup_fn(window_us), schema).drop("t_us")
+    segmented = with_segments(hits.withColumn("t_us", F.unix_micros("ts")), ["client_id", "post_id"],
+                              "t_us", "hit_id", window_us, keyed, site.hot_key_rows)
+    pkey = F.when(keyed, F.hash("client_id", "post_id", "seg")).otherwise(F.hash("hit_id"))
+    prepared = segmented.repartition(pkey).sortWithinPartitions("client_id", "post_id", "seg", "t_us", "hit_id")
+    schema = T.StructType(prepared.schema.fields + [T.StructField("kept", T.BooleanType())])
+    return prepared.mapInArrow(_dedup_fn(window_us), schema).drop("t_us", "seg")
 
 
 # --------------------------------------------------------------------------
@@ -173,6 +173,7 @@ def _throttle_fn(cfg: Throttle):
             sk = rb.column("sk").to_numpy(zero_copy_only=False)
             kind = rb.column("kind").to_numpy(zero_copy_only=False)
             keys = rb.column("ip_hash").to_pylist()
+            segs = rb.column("seg").to_pylist()
             t = rb.column("t_us").to_numpy(zero_copy_only=False)
             rid = rb.column("row_id").to_numpy(zero_copy_only=False)
             tier = rb.column("tier").to_pylist()
@@ -191,9 +192,9 @@ def _throttle_fn(cfg: Throttle):
                     g_tiers = [x[1] for x in ordered]
                 k = keys[i]
                 ti = int(t[i])
-                if k != key:
-                    # Commands up to a key's first row find no state to clear.
-                    key, state = k, _AddrState()
+                if (k, segs[i]) != key:
+                    # Commands up to a segment's first row find no state to clear.
+                    key, state = (k, segs[i]), _AddrState()
                     gi = int(np.searchsorted(g_times, ti, side="right")) if g_times else 0
                 while gi < len(g_times) and g_times[gi] <= ti:
                     step.unblock(state, g_tiers[gi])
@@ -245,38 +246,47 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
     n = _shuffle_partitions(hits) * 4
     cols = hits.columns
     flag = F.lit(True) if decide is None else F.coalesce(decide, F.lit(False))
-    marked = hits.withColumn("_decide", flag)
+    cfg = site.throttle
+    reset_us = int(round(max(cfg.window_s, cfg.ban_window_s, cfg.block_s, cfg.ban_s) * US))
+    marked = with_segments(
+        hits.withColumn("_decide", flag).withColumn("t_us", F.unix_micros("ts")),
+        ["ip_hash"], "t_us", "hit_id", reset_us, F.col("_decide"), site.hot_key_rows)
     rows = marked.select(
         *cols,
         F.when(F.col("_decide"), F.lit(ROW_KEYED)).otherwise(F.lit(ROW_PASS)).alias("sk"),
-        F.lit(KIND_HIT).alias("kind"),
-        F.unix_micros("ts").alias("t_us"), F.col("hit_id").alias("row_id"),
-        F.lit(None).cast("int").alias("tier"),
-        F.pmod(F.when(F.col("_decide"), F.hash("ip_hash")).otherwise(F.hash("hit_id")), F.lit(n)).alias("part"),
+        F.lit(KIND_HIT).alias("kind"), "t_us", F.col("hit_id").alias("row_id"),
+        F.lit(None).cast("int").alias("tier"), "seg",
+        F.pmod(F.when(F.col("_decide"), F.hash("ip_hash", "seg")).otherwise(F.hash("hit_id")), F.lit(n)).alias("part"),
     )
     merged = rows
     if unblocks is not None:
         valid = unblocks.where(F.col("tier").isin(1, 2))
         fill = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in cols if c != "ip_hash"]
-        keyed = valid.where(F.col("ip_hash").isNotNull()).select(
-            F.col("ip_hash"), *fill,
-            F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_CMD).alias("kind"),
-            F.unix_micros("ts").alias("t_us"), F.col("unblock_id").alias("row_id"),
-            F.col("tier"), F.pmod(F.hash("ip_hash"), F.lit(n)).alias("part"),
-        )
+        # A command for one address acts inside the segment whose time span holds it;
+        # outside every segment it meets fresh state and changes nothing.
+        spans = marked.where(F.col("_decide")).groupBy("ip_hash", "seg").agg(F.max("t_us").alias("_end"))
+        cmd_t = F.unix_micros("ts")
+        keyed = valid.where(F.col("ip_hash").isNotNull()).join(spans, "ip_hash") \
+            .where((cmd_t > F.col("seg")) & (cmd_t <= F.col("_end"))).select(
+                F.col("ip_hash"), *fill,
+                F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_CMD).alias("kind"),
+                cmd_t.alias("t_us"), F.col("unblock_id").alias("row_id"), F.col("tier"), "seg",
+                F.pmod(F.hash("ip_hash", "seg"), F.lit(n)).alias("part"),
+            )
         # A command for every address is copied to each partition value, so
         # every task sees it without a broadcast of unknown size.
         everyone = valid.where(F.col("ip_hash").isNull()).select(
             F.col("ip_hash"), *fill,
             F.lit(ROW_GLOBAL).alias("sk"), F.lit(KIND_CMD).alias("kind"),
             F.unix_micros("ts").alias("t_us"), F.col("unblock_id").alias("row_id"),
-            F.col("tier"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("part"),
+            F.col("tier"), F.lit(None).cast("long").alias("seg"),
+            F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("part"),
         )
         merged = merged.unionByName(keyed.select(*rows.columns)).unionByName(everyone.select(*rows.columns))
     prepared = (
         merged.repartition(_shuffle_partitions(hits), "part")
         .drop("part")
-        .sortWithinPartitions("sk", "ip_hash", "t_us", "kind", "row_id")
+        .sortWithinPartitions("sk", "ip_hash", "seg", "t_us", "kind", "row_id")
     )
     schema = T.StructType(prepared.schema.fields + [
         T.StructField("accepted", T.BooleanType()), T.StructField("expires_us", T.LongType())])
@@ -286,7 +296,7 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
 def split_throttle_output(out: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(verdict rows, block/ban event rows) of a ``throttle`` result."""
     verdicts = out.where(F.col("kind") == KIND_HIT).drop(
-        "sk", "kind", "t_us", "row_id", "tier", "expires_us")
+        "sk", "kind", "t_us", "row_id", "tier", "expires_us", "seg")
     events = out.where(F.col("kind") == KIND_EVENT).select(
         "ip_hash", "tier",
         F.timestamp_micros("t_us").alias("at"),
@@ -307,12 +317,13 @@ def _flood_fn(limit: int, window_us: int):
             if n == 0:
                 continue
             keys = rb.column("ip_hash").to_pylist()
+            segs = rb.column("seg").to_pylist()
             t = rb.column("t_us").to_numpy(zero_copy_only=False)
             limited = np.zeros(n, dtype=bool)
             for i in range(n):
-                k = keys[i]
-                if k == "" or k is None:
+                if keys[i] == "" or keys[i] is None:
                     continue
+                k = (keys[i], segs[i])
                 ti = int(t[i])
                 if k != key:
                     key, c, e = k, 0, NEG
@@ -331,12 +342,12 @@ def flag_read_floods(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     ``hits`` needs hit_id, ts and ip_hash, one row per request. Requests
     without an address are never limited and are spread by hit id.
     """
-    pkey = F.when(F.col("ip_hash") == "", F.hash("hit_id")).otherwise(F.hash("ip_hash"))
-    prepared = (
-        hits.select("hit_id", "ip_hash", F.unix_micros("ts").alias("t_us"))
-        .repartition(pkey)
-        .sortWithinPartitions("ip_hash", "t_us", "hit_id")
-    )
+    window_us = int(round(site.read_window_s * US))
+    takes_part = F.coalesce(F.col("ip_hash"), F.lit("")) != ""
+    segmented = with_segments(hits.select("hit_id", "ip_hash", F.unix_micros("ts").alias("t_us")),
+                              ["ip_hash"], "t_us", "hit_id", window_us, takes_part, site.hot_key_rows)
+    pkey = F.when(takes_part, F.hash("ip_hash", "seg")).otherwise(F.hash("hit_id"))
+    prepared = segmented.repartition(pkey).sortWithinPartitions("ip_hash", "seg", "t_us", "hit_id")
     schema = T.StructType(prepared.schema.fields + [T.StructField("limited", T.BooleanType())])
-    fn = _flood_fn(site.read_limit, int(round(site.read_window_s * US)))
+    fn = _flood_fn(site.read_limit, window_us)
     return prepared.mapInArrow(fn, schema).select("hit_id", "limited")

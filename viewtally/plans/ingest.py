@@ -55,15 +55,22 @@ def prepare_hits(hits_raw: DataFrame, site: Site = DEFAULT_SITE, keep: tuple[str
     return addresses.with_addresses(parsed, site).select(*HIT_COLUMNS, *keep)
 
 
-def judge_hits(hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None,
-               site: Site = DEFAULT_SITE) -> DataFrame:
-    """Fold output: one verdict row per distinct hit plus block/ban event rows.
+def gate_hits(hits_raw: DataFrame, posts: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row per distinct hit with ``kept`` and its gate ``reject_reason``.
 
     Parsing runs after the dedup shuffle, so it is spread over the shuffle's
     partitions whatever the layout of the input files.
     """
     deduped = folds.dedup_views(hits_raw.select(*RAW_COLUMNS), site)
-    gated = admission.admit(prepare_hits(deduped, site, keep=("kept",)), posts, site)
+    return admission.admit(prepare_hits(deduped, site, keep=("kept",)), posts, site)
+
+
+def throttle_gated(gated: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Fold output over gated hits: one verdict row per hit plus block/ban event rows.
+
+    ``gated`` is read several times (hot-key count, segment spans, the fold),
+    so pass a stored table.
+    """
     needs_fold = (
         F.col("reject_reason").isNull() & (F.col("ip_hash") != "")
         & ~F.coalesce(F.col("is_admin"), F.lit(False))
@@ -71,6 +78,12 @@ def judge_hits(hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None
     return folds.throttle(gated, unblocks, site, decide=needs_fold)
 
 
+def judge_hits(hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None,
+               site: Site = DEFAULT_SITE) -> DataFrame:
+    """Gates and throttle in one plan (for small inputs; the job stores the gated hits)."""
+    return throttle_gated(gate_hits(hits_raw, posts, site), unblocks, site)
+
+
 def verdict_table(fold_out: DataFrame) -> DataFrame:
     """One row per distinct hit: ``gate_reason`` from dedup and the gates,
     ``reject_reason`` adding 'throttled', and ``admitted``."""
@@ -139,7 +152,8 @@ def _write_ingest(spark: SparkSession, source_dir: str, site: Site, out: str) ->
 
     posts = read_table(spark, source_dir, "posts")
     unblocks = read_table(spark, source_dir, "unblocks")
-    fold_out = judge_hits(read_hit_log(spark, source_dir), posts, unblocks, site)
+    store.write_table(gate_hits(read_hit_log(spark, source_dir), posts, site), p("gated"))
+    fold_out = throttle_gated(spark.read.parquet(p("gated")), unblocks, site)
     store.write_table(fold_out, p("fold"))
     fold_out = spark.read.parquet(p("fold"))
 
