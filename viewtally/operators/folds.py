@@ -32,6 +32,11 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _out_schema(df: DataFrame, *extra: T.StructField) -> T.StructType:
+    """The fold's output schema: input columns, all nullable, plus ``extra``."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields] + list(extra))
+
+
 # --------------------------------------------------------------------------
 # Dedup of repeat views per (browser, post)
 # --------------------------------------------------------------------------
@@ -88,7 +93,7 @@ def dedup_views(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
                               "t_us", "hit_id", window_us, keyed, site.hot_key_rows)
     pkey = F.when(keyed, F.hash("client_id", "post_id", "seg")).otherwise(F.hash("hit_id"))
     prepared = segmented.repartition(pkey).sortWithinPartitions("client_id", "post_id", "seg", "t_us", "hit_id")
-    schema = T.StructType(prepared.schema.fields + [T.StructField("kept", T.BooleanType())])
+    schema = _out_schema(prepared, T.StructField("kept", T.BooleanType()))
     return prepared.mapInArrow(_dedup_fn(window_us), schema).drop("t_us", "seg")
 
 
@@ -288,8 +293,8 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
         .drop("part")
         .sortWithinPartitions("sk", "ip_hash", "seg", "t_us", "kind", "row_id")
     )
-    schema = T.StructType(prepared.schema.fields + [
-        T.StructField("accepted", T.BooleanType()), T.StructField("expires_us", T.LongType())])
+    schema = _out_schema(prepared, T.StructField("accepted", T.BooleanType()),
+                         T.StructField("expires_us", T.LongType()))
     return prepared.mapInArrow(_throttle_fn(site.throttle), schema)
 
 
@@ -348,6 +353,6 @@ def flag_read_floods(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
                               ["ip_hash"], "t_us", "hit_id", window_us, takes_part, site.hot_key_rows)
     pkey = F.when(takes_part, F.hash("ip_hash", "seg")).otherwise(F.hash("hit_id"))
     prepared = segmented.repartition(pkey).sortWithinPartitions("ip_hash", "seg", "t_us", "hit_id")
-    schema = T.StructType(prepared.schema.fields + [T.StructField("limited", T.BooleanType())])
+    schema = _out_schema(prepared, T.StructField("limited", T.BooleanType()))
     fn = _flood_fn(site.read_limit, window_us)
     return prepared.mapInArrow(fn, schema).select("hit_id", "limited")

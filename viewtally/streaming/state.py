@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from viewtally.config import DEFAULT_SITE, Site, Throttle
 from viewtally.operators.folds import (
     KIND_CMD, KIND_EVENT, KIND_HIT, ROW_GLOBAL, ROW_KEYED, ROW_PASS, US, _AddrState,
-    _event_batch, _ThrottleStep, _shuffle_partitions,
+    _event_batch, _out_schema, _ThrottleStep, _shuffle_partitions,
 )
 
 KIND_STATE = -1
@@ -128,7 +128,7 @@ def dedup_with_state(hits: DataFrame, state: DataFrame, horizon_us: int,
     pkey = F.when(keyed, F.hash("client_id", "post_id")).otherwise(F.hash("hit_id"))
     prepared = h.unionByName(s).repartition(pkey).sortWithinPartitions(
         "client_id", "post_id", "t_us", F.desc("is_state"), "hit_id")
-    schema = T.StructType(prepared.schema.fields + [T.StructField("kept", T.BooleanType())])
+    schema = _out_schema(prepared, T.StructField("kept", T.BooleanType()))
     return prepared.mapInArrow(_dedup_state_fn(int(site.dedup_window_s * US), horizon_us), schema)
 
 
@@ -296,8 +296,8 @@ def throttle_with_state(candidates: DataFrame, passthrough: DataFrame, commands:
         .unionByName(everyone.select(*hits.columns)).unionByName(snap.select(*hits.columns))
     prepared = merged.repartition(_shuffle_partitions(candidates), "part").drop("part") \
         .sortWithinPartitions("sk", "ip_hash", "t_us", "kind", "row_id")
-    schema = T.StructType(prepared.schema.fields + [
-        T.StructField("accepted", T.BooleanType()), T.StructField("expires_us", T.LongType())])
+    schema = _out_schema(prepared, T.StructField("accepted", T.BooleanType()),
+                         T.StructField("expires_us", T.LongType()))
     return prepared.mapInArrow(_throttle_state_fn(site.throttle, horizon_us), schema)
 
 
