@@ -49,14 +49,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and continue from the copy.
+def cut(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and continue from the copy.
 
     Used after wide row-local parsing, so the plans that follow start from
-    plain columns instead of re-optimising the parser at every stage.
+    plain columns instead of re-optimising the parser at every stage. One
+    Parquet write: unlike an RDD checkpoint it does not compute ``df`` twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @contextmanager
