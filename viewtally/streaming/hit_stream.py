@@ -43,7 +43,6 @@ from viewtally.streaming.sources import stream_path
 
 LATENESS = dt.timedelta(hours=72)
 NO_HORIZON = -(1 << 62)
-ROLLUPS = ("views", "referrers", "geo", "visitors", "sessions")
 
 
 class HitLogStream:
