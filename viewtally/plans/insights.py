@@ -189,10 +189,13 @@ def fastest_growing_source(spark: SparkSession, source_dir: str, first_day=PERIO
 
 
 def smart_summary(spark: SparkSession, source_dir: str, first_day=PERIOD_FROM, last_day=PERIOD_TO,
-                  site: Site = DEFAULT_SITE) -> DataFrame:
-    """Up to six findings in a fixed order, each positive, negative or neutral."""
+                  site: Site = DEFAULT_SITE, kpi_row: DataFrame | None = None) -> DataFrame:
+    """Up to six findings in a fixed order, each positive, negative or neutral.
+
+    ``kpi_row`` lets a page that already built the KPIs share that plan.
+    """
     args = (spark, source_dir, first_day, last_day)
-    k = kpi(*args, site=site)
+    k = kpi_row if kpi_row is not None else kpi(*args, site=site)
     parts = [
         k.where(F.col("views_pct").isNotNull()).select(
             F.lit(1).alias("_o"), F.lit("direction").alias("kind"),

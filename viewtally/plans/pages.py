@@ -87,7 +87,7 @@ def insights_dashboard(spark: SparkSession, source_dir: str, first_day=PERIOD_FR
                F.concat_ws("|", "list", "post_id"), F.col("views"), F.col("pct")),
         _panel("new_vs_returning", insights.new_vs_returning(*a, site=site), None,
                F.col("post_id"), F.col("unique_visitors"), F.col("returning_pct")),
-        _panel("summary", insights.smart_summary(*a, site=site), F.col("position"), F.col("kind"),
+        _panel("summary", insights.smart_summary(*a, site=site, kpi_row=kpi), F.col("position"), F.col("kind"),
                F.col("value"), F.col("type")),
     ]
     return _union(parts)
