@@ -22,6 +22,35 @@ from viewtally.plans.ingest import ingested
 from viewtally.sources.tables import read_posts
 
 
+# DuckDB references over the stored rollups (geo, referrers), for the default
+# parameters of the reports below.
+TOP_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sum(views) DESC, country_code) AS INTEGER) AS rank,
+       country_code, CAST(sum(views) AS BIGINT) AS views
+FROM geo
+WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  AND country_code <> ''
+GROUP BY country_code
+QUALIFY rank <= 20
+"""
+
+TOP_REFERRER_DOMAINS_SQL = """
+WITH h AS (
+  SELECT views, regexp_replace(regexp_replace(
+           regexp_extract(referrer, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '') AS a,
+         referrer
+  FROM referrers
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+), x AS (SELECT views, CASE WHEN a = '' THEN referrer ELSE a END AS host FROM h)
+SELECT CAST(row_number() OVER (ORDER BY sum(views) DESC, host) AS INTEGER) AS rank,
+       host, CAST(sum(views) AS BIGINT) AS views
+FROM x
+WHERE lower(host) <> 'www.site.example'
+GROUP BY host
+QUALIFY rank <= 10
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def labelled(refs: DataFrame, own_host: str) -> DataFrame:

@@ -28,6 +28,85 @@ H = dt.timedelta(hours=1)
 D = dt.timedelta(days=1)
 
 
+# DuckDB references over the stored rollups (views, visitors, sessions), for
+# the default parameters of the reports below.
+TOTAL_VIEWS_SQL = """
+SELECT CAST(coalesce(sum(views), 0) AS BIGINT) AS views FROM views
+WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+"""
+
+UNIQUE_VISITORS_SQL = """
+SELECT CAST(count(DISTINCT visitor_hash) AS BIGINT) AS visitors FROM visitors
+WHERE day BETWEEN DATE '2026-06-24' AND DATE '2026-06-30'
+"""
+
+SESSION_DEPTH_SQL = """
+WITH d AS (
+  SELECT session_id, count(*) AS depth FROM sessions
+  WHERE day BETWEEN DATE '2026-06-24' AND DATE '2026-06-30' GROUP BY session_id
+), s AS (SELECT depth, row_number() OVER (ORDER BY depth) - 1 AS i, count(*) OVER () AS n FROM d)
+SELECT CAST(coalesce(max(CASE WHEN i = (n - 1) * 50 // 100 THEN depth END), 0) AS BIGINT) AS p50,
+       CAST(coalesce(max(CASE WHEN i = (n - 1) * 95 // 100 THEN depth END), 0) AS BIGINT) AS p95,
+       CAST(coalesce(max(CASE WHEN i = (n - 1) * 99 // 100 THEN depth END), 0) AS BIGINT) AS p99,
+       CAST(coalesce(round(CAST(sum(depth) AS DECIMAL(20, 0)) / count(*), 1), 0) AS DOUBLE) AS mean,
+       CAST(coalesce(max(depth), 0) AS BIGINT) AS max,
+       CAST(count(*) AS BIGINT) AS sessions
+FROM s
+"""
+
+HOT_PAGES_SQL = """
+WITH p AS (
+  SELECT post_id, sum(views) AS v FROM views
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  GROUP BY post_id HAVING sum(views) > 0
+), r AS (
+  SELECT v, row_number() OVER (ORDER BY v DESC, post_id) AS k,
+         sum(v) OVER (ORDER BY v DESC, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(v) OVER () AS total, count(*) OVER () AS n
+  FROM p
+), h AS (SELECT * FROM r WHERE 2 * cum >= total ORDER BY k LIMIT 1)
+SELECT CAST(coalesce((SELECT k FROM h), 0) AS BIGINT) AS hot_count,
+       CAST(coalesce((SELECT round(CAST(cum * 100 AS DECIMAL(22, 0)) / total, 1) FROM h), 0) AS DOUBLE) AS hot_pct,
+       CAST(coalesce((SELECT sum(v) FROM p), 0) AS BIGINT) AS total,
+       CAST((SELECT count(*) FROM p) AS BIGINT) AS posts_with_views
+"""
+
+PERIOD_SCORECARD_SQL = """
+SELECT
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-30 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'), 0) AS BIGINT) AS today_views,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-29 00:00:00+00' AND TIMESTAMPTZ '2026-06-29 23:59:59+00'), 0) AS BIGINT) AS yest_views,
+  CAST(coalesce(sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-06-24 00:00:00+00'), 0) AS BIGINT) AS week_views,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-29 23:59:59+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'), 0) AS BIGINT) AS rolling_current,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-28 23:59:59+00' AND TIMESTAMPTZ '2026-06-29 23:59:59+00'), 0) AS BIGINT) AS rolling_prior,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-29 11:59:59+00' AND TIMESTAMPTZ '2026-06-29 23:59:59+00'), 0) AS BIGINT) AS prev_12h,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-28 23:00:00+00' AND TIMESTAMPTZ '2026-06-29 23:00:00+00'), 0) AS BIGINT) AS prev_day1,
+  CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-17 00:00:00+00' AND TIMESTAMPTZ '2026-06-23 23:59:59+00'), 0) AS BIGINT) AS prev_7d
+FROM views
+"""
+
+PEAK_HOURS_SQL = """
+WITH g AS (SELECT d AS dow, h AS hour FROM range(7) t(d), range(24) u(h)),
+v AS (
+  SELECT (isodow(hour AT TIME ZONE 'UTC') - 1) AS dow, hour(hour AT TIME ZONE 'UTC') AS hr, sum(views) AS views
+  FROM views
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  GROUP BY 1, 2
+)
+SELECT CAST(g.dow AS INTEGER) AS dow, CAST(g.hour AS INTEGER) AS hour, CAST(coalesce(v.views, 0) AS BIGINT) AS views
+FROM g LEFT JOIN v ON v.dow = g.dow AND v.hr = g.hour
+"""
+
+SERIES_DAILY_SQL = """
+WITH d AS (SELECT CAST(x AS DATE) AS day FROM generate_series(DATE '2026-06-01', DATE '2026-06-30', INTERVAL 1 DAY) t(x)),
+v AS (
+  SELECT CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day, sum(views) AS views FROM views
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  GROUP BY 1
+)
+SELECT d.day, CAST(coalesce(v.views, 0) AS BIGINT) AS views FROM d LEFT JOIN v USING (day)
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def views_total(views: DataFrame, first_day, last_day) -> DataFrame:
