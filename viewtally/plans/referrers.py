@@ -51,6 +51,73 @@ QUALIFY rank <= 10
 """
 
 
+# Referrer rows of the insights period with host and source label, in DuckDB.
+_LABELLED_SQL = """
+WITH h AS (
+  SELECT post_id, hour, referrer, views,
+         regexp_replace(regexp_replace(
+           regexp_extract(referrer, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '') AS a
+  FROM referrers
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+), x AS (
+  SELECT *, CASE WHEN a = '' THEN referrer ELSE a END AS host FROM h
+), l AS (
+  SELECT *, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lh FROM x
+)
+SELECT post_id, hour, referrer, views, host,
+  CASE WHEN contains(lh, 'www.site.example') THEN 'Self'
+       WHEN contains(lh, 'google') THEN 'Google' WHEN contains(lh, 'bing') THEN 'Bing'
+       WHEN contains(lh, 'yahoo') THEN 'Yahoo' WHEN contains(lh, 'duckduckgo') THEN 'DuckDuckGo'
+       WHEN contains(lh, 'ecosia') THEN 'Ecosia' WHEN contains(lh, 'yandex') THEN 'Yandex'
+       WHEN contains(lh, 'baidu') THEN 'Baidu' WHEN contains(lh, 'linkedin') THEN 'LinkedIn'
+       WHEN contains(lh, 'facebook') THEN 'Facebook' WHEN contains(lh, 'instagram') THEN 'Instagram'
+       WHEN contains(lh, 'twitter') THEN 'Twitter/X' WHEN contains(lh, 'x.com') THEN 'Twitter/X'
+       WHEN contains(lh, 't.co') THEN 'Twitter/X' WHEN contains(lh, 'reddit') THEN 'Reddit'
+       WHEN contains(lh, 'pinterest') THEN 'Pinterest' WHEN contains(lh, 'youtube') THEN 'YouTube'
+       ELSE host END AS label
+FROM l
+"""
+
+TOP_SOURCES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sum(views) DESC, label) AS INTEGER) AS rank,
+       label, CAST(sum(views) AS BIGINT) AS views, label = 'Self' AS is_self
+FROM (""" + _LABELLED_SQL + """)
+GROUP BY label
+QUALIFY rank <= 15
+"""
+
+TRAFFIC_SOURCES_SQL = """
+WITH lab AS (SELECT label, sum(views) AS views FROM (""" + _LABELLED_SQL + """) GROUP BY label),
+tot AS (SELECT coalesce(sum(views), 0) AS t FROM views
+        WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00')
+SELECT label, CAST(views AS BIGINT) AS views, label = 'Self' AS is_self FROM lab
+UNION ALL
+SELECT 'Direct', CAST(t - (SELECT coalesce(sum(views), 0) FROM lab) AS BIGINT), false FROM tot
+WHERE t - (SELECT coalesce(sum(views), 0) FROM lab) > 0
+"""
+
+POST_REFERRERS_SQL = """
+SELECT post_id, CAST(rank AS INTEGER) AS rank, referrer, views FROM (
+  SELECT post_id, split_part(referrer, '?', 1) AS referrer, CAST(sum(views) AS BIGINT) AS views,
+         row_number() OVER (PARTITION BY post_id ORDER BY sum(views) DESC, split_part(referrer, '?', 1)) AS rank
+  FROM referrers GROUP BY post_id, split_part(referrer, '?', 1)
+) WHERE rank <= 10
+"""
+
+NEW_COUNTRIES_SQL = """
+WITH cur AS (SELECT DISTINCT country_code FROM geo
+             WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+               AND country_code NOT IN ('', '--')),
+pri AS (SELECT DISTINCT country_code FROM geo
+        WHERE hour BETWEEN TIMESTAMPTZ '2026-05-02 00:00:00+00' AND TIMESTAMPTZ '2026-05-31 23:59:59+00'
+          AND country_code NOT IN ('', '--')),
+n AS (SELECT country_code FROM cur EXCEPT SELECT country_code FROM pri)
+SELECT CAST(count(*) AS BIGINT) AS new_count,
+       coalesce(list_slice(list_sort(list(country_code)), 1, 8), []) AS codes
+FROM n
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def labelled(refs: DataFrame, own_host: str) -> DataFrame:

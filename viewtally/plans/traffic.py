@@ -107,6 +107,31 @@ SELECT d.day, CAST(coalesce(v.views, 0) AS BIGINT) AS views FROM d LEFT JOIN v U
 """
 
 
+ROLLING_28D_SQL = """
+SELECT CAST(coalesce(sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-06-02 00:00:00+00'), 0) AS BIGINT) AS current,
+       CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-05-05 00:00:00+00'
+                                                      AND TIMESTAMPTZ '2026-06-01 23:59:59+00'), 0) AS BIGINT) AS prior
+FROM views
+"""
+
+SERIES_WEEKLY_SQL = """
+WITH w AS (SELECT CAST(x AS DATE) AS week FROM generate_series(DATE '2025-12-29', DATE '2026-06-29', INTERVAL 7 DAY) t(x)),
+v AS (
+  SELECT CAST(date_trunc('week', hour AT TIME ZONE 'UTC') AS DATE) AS week, sum(views) AS views FROM views
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  GROUP BY 1
+)
+SELECT w.week, CAST(coalesce(v.views, 0) AS BIGINT) AS views FROM w LEFT JOIN v USING (week)
+"""
+
+DATA_COVERAGE_SQL = """
+SELECT min(hour) AS earliest_hour,
+       CAST(coalesce(floor((epoch(TIMESTAMPTZ '2026-06-30 00:00:00+00') - epoch(min(hour))) / 86400), 0) AS INTEGER) AS days_to_midnight,
+       CAST(coalesce(floor((epoch(TIMESTAMPTZ '2026-06-30 23:59:59+00') - epoch(min(hour))) / 86400), 0) AS INTEGER) AS days_to_now
+FROM views
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def views_total(views: DataFrame, first_day, last_day) -> DataFrame:
