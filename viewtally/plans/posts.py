@@ -64,6 +64,12 @@ QUALIFY rank <= 50
 """
 
 
+# Over the stored geo rollup.
+POST_COUNTRIES_SQL = """
+SELECT post_id, country_code, CAST(sum(views) AS BIGINT) AS views FROM geo GROUP BY post_id, country_code
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def post_labels(posts: DataFrame) -> DataFrame:

@@ -118,6 +118,75 @@ FROM n
 """
 
 
+REFERRER_GROWTH_SQL = """
+WITH r AS (SELECT label, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS bucket, views FROM (""" + _LABELLED_SQL + """)),
+top AS (SELECT label FROM r GROUP BY label ORDER BY sum(views) DESC, label LIMIT 8),
+b AS (SELECT DISTINCT bucket FROM r),
+c AS (SELECT label, bucket, sum(views) AS v FROM r GROUP BY label, bucket)
+SELECT top.label, b.bucket, CAST(coalesce(c.v, 0) AS BIGINT) AS views, top.label = 'Self' AS is_self
+FROM top CROSS JOIN b LEFT JOIN c ON c.label = top.label AND c.bucket = b.bucket
+"""
+
+COUNTRIES_OVER_TIME_SQL = """
+WITH r AS (SELECT country_code, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS bucket, views FROM geo
+           WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+             AND country_code <> ''),
+top AS (SELECT country_code FROM r GROUP BY country_code ORDER BY sum(views) DESC, country_code LIMIT 5),
+b AS (SELECT DISTINCT bucket FROM r),
+c AS (SELECT country_code, bucket, sum(views) AS v FROM r GROUP BY country_code, bucket)
+SELECT top.country_code, b.bucket, CAST(coalesce(c.v, 0) AS BIGINT) AS views
+FROM top CROSS JOIN b LEFT JOIN c ON c.country_code = top.country_code AND c.bucket = b.bucket
+"""
+
+SOURCE_CONCENTRATION_SQL = """
+WITH t AS (SELECT coalesce(sum(views), 0) AS total FROM views
+           WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'),
+s AS (SELECT label, sum(views) AS views FROM (""" + _LABELLED_SQL + """) WHERE label <> 'Self'
+      GROUP BY label ORDER BY views DESC, label LIMIT 1)
+SELECT s.label, CAST(s.views AS BIGINT) AS views,
+       CAST(round(CAST(s.views * 100 AS DECIMAL(22, 0)) / t.total) AS INTEGER) AS pct
+FROM s, t
+WHERE t.total > 0 AND round(CAST(s.views * 100 AS DECIMAL(22, 0)) / t.total) >= 30
+"""
+
+FASTEST_GROWING_SOURCE_SQL = """
+WITH cur AS (SELECT label, sum(views) AS v FROM (""" + _LABELLED_SQL + """) WHERE label <> 'Self' GROUP BY label),
+prev_rows AS (
+  SELECT regexp_replace(regexp_replace(
+           regexp_extract(referrer, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '') AS a,
+         referrer, views
+  FROM referrers
+  WHERE hour BETWEEN TIMESTAMPTZ '2026-05-02 00:00:00+00' AND TIMESTAMPTZ '2026-05-31 23:59:59+00'
+), pl AS (
+  SELECT CASE WHEN a = '' THEN referrer ELSE a END AS host, views FROM prev_rows
+), pll AS (
+  SELECT host, views, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lh FROM pl
+), prev AS (
+  SELECT CASE WHEN contains(lh, 'www.site.example') THEN 'Self'
+       WHEN contains(lh, 'google') THEN 'Google' WHEN contains(lh, 'bing') THEN 'Bing'
+       WHEN contains(lh, 'yahoo') THEN 'Yahoo' WHEN contains(lh, 'duckduckgo') THEN 'DuckDuckGo'
+       WHEN contains(lh, 'ecosia') THEN 'Ecosia' WHEN contains(lh, 'yandex') THEN 'Yandex'
+       WHEN contains(lh, 'baidu') THEN 'Baidu' WHEN contains(lh, 'linkedin') THEN 'LinkedIn'
+       WHEN contains(lh, 'facebook') THEN 'Facebook' WHEN contains(lh, 'instagram') THEN 'Instagram'
+       WHEN contains(lh, 'twitter') THEN 'Twitter/X' WHEN contains(lh, 'x.com') THEN 'Twitter/X'
+       WHEN contains(lh, 't.co') THEN 'Twitter/X' WHEN contains(lh, 'reddit') THEN 'Reddit'
+       WHEN contains(lh, 'pinterest') THEN 'Pinterest' WHEN contains(lh, 'youtube') THEN 'YouTube'
+       ELSE host END AS label, sum(views) AS v
+  FROM pll GROUP BY 1
+), g AS (
+  SELECT cur.label, cur.v AS cur, prev.v AS prev,
+         CAST(cur.v - prev.v AS DECIMAL(22, 0)) / prev.v AS g
+  FROM cur JOIN prev USING (label)
+  WHERE cur.v >= 10 AND prev.v >= 5
+), best AS (SELECT * FROM g ORDER BY g DESC, cur DESC, label LIMIT 1)
+SELECT label, CAST(cur AS BIGINT) AS cur, CAST(prev AS BIGINT) AS prev, CAST(g AS DOUBLE) AS growth,
+       CAST(round(g + 1, 1) AS DOUBLE) AS multiple,
+       CASE WHEN round(g + 1, 1) >= 2 THEN 'multiple' ELSE 'percent' END AS shown_as,
+       CASE WHEN round(g + 1, 1) >= 2 THEN NULL ELSE CAST(round(g * 100) AS INTEGER) END AS pct
+FROM best WHERE g >= 0.5
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def labelled(refs: DataFrame, own_host: str) -> DataFrame:

@@ -132,6 +132,43 @@ FROM views
 """
 
 
+ROLLING_24H_SQL = """
+SELECT CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-29 23:59:59+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'), 0) AS BIGINT) AS current,
+       CAST(coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-28 23:59:59+00' AND TIMESTAMPTZ '2026-06-29 23:59:59+00'), 0) AS BIGINT) AS prior
+FROM views
+"""
+
+UNIQUE_POSTS_SQL = """
+SELECT CAST(count(DISTINCT post_id) AS BIGINT) AS posts FROM views
+WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+"""
+
+UNIQUE_VISITORS_BY_POST_SQL = """
+SELECT post_id, CAST(count(DISTINCT visitor_hash) AS BIGINT) AS visitors FROM visitors
+WHERE day BETWEEN DATE '2026-06-24' AND DATE '2026-06-30' GROUP BY post_id
+"""
+
+VISITOR_TABLE_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT visitor_hash) AS BIGINT) AS visitors,
+       min(day) AS first_day, max(day) AS last_day
+FROM visitors
+"""
+
+HOURLY_VS_LAST_WEEK_SQL = """
+WITH s AS (SELECT TIMESTAMPTZ '2026-06-29 23:00:00+00' + INTERVAL (i) HOUR AS bucket FROM range(24) t(i)),
+v AS (SELECT hour, sum(views) AS v FROM views GROUP BY hour)
+SELECT s.bucket, CAST(coalesce(a.v, 0) AS BIGINT) AS views, CAST(coalesce(b.v, 0) AS BIGINT) AS last_week
+FROM s LEFT JOIN v a ON a.hour = s.bucket LEFT JOIN v b ON b.hour = s.bucket - INTERVAL 7 DAY
+"""
+
+BEST_DAY_SQL = """
+SELECT CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day, CAST(sum(views) AS BIGINT) AS views FROM views
+WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+GROUP BY 1 HAVING sum(views) > 0
+ORDER BY views DESC, day LIMIT 1
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def views_total(views: DataFrame, first_day, last_day) -> DataFrame:
