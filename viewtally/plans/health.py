@@ -24,6 +24,43 @@ from viewtally.plans import traffic
 D = dt.timedelta(days=1)
 HEALTH_DAYS = (1, 7, 28, 90)
 
+# DuckDB references over the stored views rollup, for the default parameters.
+TAG_PERIODS_SQL = """
+SELECT post_id, hour, views,
+       CAST(hour AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-06-24' AND DATE '2026-06-30' AS in_current,
+       CAST(hour AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-06-18' AND DATE '2026-06-24' AS in_prior
+FROM views
+WHERE CAST(hour AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-06-18' AND DATE '2026-06-30'
+"""
+
+HEALTH_GROWTH_SQL = """
+WITH h AS (SELECT floor((epoch(TIMESTAMPTZ '2026-06-30 00:00:00+00') - epoch(min(hour))) / 86400) AS history FROM views),
+s AS (
+  SELECT 1 AS days,
+         sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-29 23:59:59+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00') AS c,
+         sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-28 23:59:59+00' AND TIMESTAMPTZ '2026-06-29 23:59:59+00') AS p FROM views
+  UNION ALL
+  SELECT 7, sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-06-23 00:00:00+00'),
+         sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-06-16 00:00:00+00' AND hour < TIMESTAMPTZ '2026-06-23 00:00:00+00') FROM views
+  UNION ALL
+  SELECT 28, sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-06-02 00:00:00+00'),
+         sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-05-05 00:00:00+00' AND TIMESTAMPTZ '2026-06-01 23:59:59+00') FROM views
+  UNION ALL
+  SELECT 90, sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+         sum(views) FILTER (WHERE hour >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND hour < TIMESTAMPTZ '2026-04-01 00:00:00+00') FROM views
+), x AS (
+  SELECT days, CASE WHEN history >= 2 * days THEN coalesce(c, 0) ELSE 0 END AS cur,
+         CASE WHEN history >= 2 * days THEN coalesce(p, 0) ELSE 0 END AS pri, history >= 2 * days AS ok
+  FROM s, h
+), y AS (
+  SELECT *, CASE WHEN ok AND pri > 0 THEN round(CAST((cur - pri) * 100 AS DECIMAL(22, 0)) / pri, 1) END AS pct FROM x
+)
+SELECT CAST(days AS INTEGER) AS days, CAST(cur AS BIGINT) AS current, CAST(pri AS BIGINT) AS prior,
+       CAST(round(CAST(cur AS DECIMAL(22, 0)) / days) AS BIGINT) AS daily_avg, CAST(pct AS DOUBLE) AS pct,
+       CASE WHEN pct IS NULL THEN NULL WHEN pct < -5 THEN 'red' WHEN pct > 5 THEN 'green' ELSE 'amber' END AS colour
+FROM y
+"""
+
 
 def shifted_periods(first_day, last_day) -> tuple[dt.date, dt.date, dt.date, dt.date]:
     """Rule P2: current dates and the same dates moved back max(1, span) days."""

@@ -18,6 +18,24 @@ from viewtally.sources.tables import read_posts
 
 SECOND = dt.timedelta(seconds=1)
 
+# DuckDB reference over the stored views and visitors rollups (views and visitors part of the KPIs).
+KPI_TOTALS_SQL = """
+WITH v AS (
+  SELECT coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'), 0) AS views,
+         coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-05-02 00:00:00+00' AND TIMESTAMPTZ '2026-05-31 23:59:59+00'), 0) AS prev_views
+  FROM views
+), u AS (
+  SELECT count(DISTINCT visitor_hash) FILTER (WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-30') AS visitors,
+         count(DISTINCT visitor_hash) FILTER (WHERE day BETWEEN DATE '2026-05-02' AND DATE '2026-05-31') AS prev_visitors
+  FROM visitors
+)
+SELECT CAST(views AS BIGINT) AS views, CAST(prev_views AS BIGINT) AS prev_views,
+       CAST(CASE WHEN prev_views > 0 THEN round(CAST((views - prev_views) * 100 AS DECIMAL(22, 0)) / prev_views) END AS INTEGER) AS views_pct,
+       CAST(visitors AS BIGINT) AS visitors, CAST(prev_visitors AS BIGINT) AS prev_visitors,
+       CAST(CASE WHEN prev_visitors > 0 THEN round(CAST((visitors - prev_visitors) * 100 AS DECIMAL(22, 0)) / prev_visitors) END AS INTEGER) AS visitors_pct
+FROM v, u
+"""
+
 
 def adjacent_prior(start, end) -> tuple[dt.datetime, dt.datetime]:
     """The period of the same length that ends one second before ``start``."""

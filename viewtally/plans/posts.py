@@ -70,6 +70,34 @@ SELECT post_id, country_code, CAST(sum(views) AS BIGINT) AS views FROM geo GROUP
 """
 
 
+POST_SERIES_SQL = """
+SELECT post_id, 'day' AS grain, CAST(CAST(hour AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC' AS bucket,
+       CAST(sum(views) AS BIGINT) AS views
+FROM views WHERE hour >= TIMESTAMPTZ '2026-01-01 23:59:59+00' GROUP BY 1, 3
+UNION ALL
+SELECT post_id, 'hour', hour, CAST(sum(views) AS BIGINT) FROM views
+WHERE hour >= TIMESTAMPTZ '2026-06-28 23:59:59+00' GROUP BY 1, 3
+"""
+
+POST_TIMELINE_SQL = """
+WITH d AS (
+  SELECT post_id, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day, sum(views) AS views FROM views
+  WHERE hour >= TIMESTAMPTZ '2026-01-01 23:59:59+00' GROUP BY 1, 2
+), r AS (
+  SELECT post_id, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day, referrer, sum(views) AS rv,
+         regexp_replace(regexp_replace(regexp_extract(referrer, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1),
+                        '^.*@', ''), ':[0-9]*$', '') AS host
+  FROM referrers WHERE hour >= TIMESTAMPTZ '2026-01-01 23:59:59+00' GROUP BY 1, 2, 3
+), f AS (SELECT *, regexp_replace(host, '^www\\.', '') = 'site.example' AS is_self FROM r),
+s AS (SELECT post_id, day, sum(rv) AS self_hits FROM f WHERE is_self GROUP BY 1, 2),
+e AS (SELECT post_id, day, referrer AS top_ref, rv AS ref_hits FROM f WHERE NOT is_self
+      QUALIFY row_number() OVER (PARTITION BY post_id, day ORDER BY rv DESC, referrer) = 1)
+SELECT d.post_id, d.day, CAST(d.views AS BIGINT) AS views, CAST(coalesce(s.self_hits, 0) AS BIGINT) AS self_hits,
+       e.top_ref, CAST(coalesce(e.ref_hits, 0) AS BIGINT) AS ref_hits
+FROM d LEFT JOIN s USING (post_id, day) LEFT JOIN e USING (post_id, day)
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def post_labels(posts: DataFrame) -> DataFrame:

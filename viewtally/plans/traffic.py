@@ -169,6 +169,17 @@ ORDER BY views DESC, day LIMIT 1
 """
 
 
+SERIES_HOURLY_SQL = """
+WITH s AS (SELECT TIMESTAMPTZ '2026-06-30 00:00:00+00' + INTERVAL (i) HOUR AS bucket FROM range(24) t(i))
+SELECT s.bucket, CAST(coalesce(sum(v.views), 0) AS BIGINT) AS views
+FROM s LEFT JOIN views v ON v.hour = s.bucket GROUP BY s.bucket
+"""
+
+PEAK_SLOT_SQL = """
+SELECT dow, hour, views FROM (""" + PEAK_HOURS_SQL + """) WHERE views > 0 ORDER BY views DESC, dow, hour LIMIT 1
+"""
+
+
 # ---------------------------------------------------------------- operators
 
 def views_total(views: DataFrame, first_day, last_day) -> DataFrame:
