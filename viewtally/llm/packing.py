@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class BatchTokenizer:
     before go through the tokenizer.
     """
 
-    def __init__(self, path: str, remember: int = 3_000_000) -> None:
+    def __init__(self, path: str, remember: int = 2_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remember = Tokenizer.from_file(path), remember
@@ -89,6 +90,12 @@ class BatchTokenizer:
         return self.ids[spread(self.start[entry], size)], ends_at[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> BatchTokenizer:
+    """The tokenizer of this Python worker, which keeps its known words from task to task."""
+    return BatchTokenizer(path)
+
+
 class OpenWindows:
     """Open windows by remaining room: a segment tree whose nodes tell where any exist."""
 
@@ -127,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int)
     """Tokenise whole texts and cut each document into full windows and a rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = BatchTokenizer(tokenizer_path)
+        tokens = worker_tokenizer(tokenizer_path)
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for row, end, data, offsets in slices(batch.column(2)):
