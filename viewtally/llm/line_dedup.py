@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from viewtally.llm.textbytes import IS_WORD, LOWER, RangeHasher, byte_codes, slices
 from viewtally.plans.store import cut
@@ -152,7 +153,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
         "doc_id", F.size("at").cast("long").alias("n_dropped"), bitmap("at").alias("dropped"))
 
 
-@F.arrow_udf("struct<text: string, n_lines: bigint>")
+@F.arrow_udf(StructType([StructField("text", StringType()), StructField("n_lines", LongType())]))
 def _without_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     kept, counts = [], []
     for text, bitmap in zip(texts.to_pylist(), bitmaps.to_pylist()):

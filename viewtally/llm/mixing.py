@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from viewtally.llm.textbytes import IS_WORD, runs, slices
 from viewtally.plans.store import cut
@@ -24,7 +25,7 @@ from viewtally.sources.tables import table_path
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of runs without ASCII white space; a null text has none."""
     return pa.array(np.concatenate([np.zeros(0, np.int64)] + [
