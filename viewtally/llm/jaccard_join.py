@@ -8,11 +8,12 @@ must then share one among their first few, their prefix. The join runs on groups
 2. each group is first tried against one or two others per prefix shingle, which
    connects large families of near copies with few comparisons;
 3. then all group pairs are formed that share prefix shingles and are not yet
-   connected; those that share too few cannot reach the threshold and go;
+   connected, unless sketches of their sets or the number of shared prefix
+   shingles prove that they cannot reach the threshold;
 4. the remaining pairs are expanded to their members and verified on whole texts.
 
-Pairs inside a connected family are never formed, so work follows the number of
-documents even when thousands of them are alike.
+Pairs inside a connected family and pairs that the sketches rule out never leave
+the join, however many documents are alike.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from viewtally.sources.tables import table_path
 
 #: Cells of the frequency sketch, and the pieces it is summed in. Its size is fixed, so it can be broadcast.
 CELL_BITS, PIECES = 21, 16
+#: 64-bit words of a set's parity sketch.
+SKETCH = 8
 
 
 class Shingles:
@@ -98,7 +101,11 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Every document's shingle count, two hashes of its set, its prefix and a hash of that."""
+    """Every document's shingle count, two hashes and a parity sketch of its set, its prefix and a hash of that.
+
+    Each bit of the sketch tells whether an odd number of shingles falls on it, so
+    two sets differ in at least as many shingles as their sketches do in bits.
+    """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,13 +125,19 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
                     return pa.array((total[at[1:]] - total[at[:-1]]).view(np.int64))
 
+                bit = (hashes & np.uint64(64 * SKETCH - 1)).astype(np.int64) + 64 * SKETCH * doc
+                odd = np.bincount(bit, minlength=64 * SKETCH * len(n)) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:end], pa.array(n.astype(np.int64)), sums(mix(hashes), start),
                      sums(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), start), sums(mix(prefix), cuts),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(prefix.view(np.int64)))],
-                    ["doc_id", "n", "s1", "s2", "p", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(prefix.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * SKETCH, pa.int32()), pa.array(sketch))],
+                    ["doc_id", "n", "s1", "s2", "p", "prefix", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, s1 long, s2 long, p long, prefix array<long>")
+    return docs.mapInArrow(
+        run, "doc_id long, n long, s1 long, s2 long, p long, prefix array<long>, sketch array<long>")
 
 
 def _similar(words: int, percent: int) -> Column:
@@ -187,19 +200,22 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # Families of the members of each group; a group in several families meets itself too.
     placed = cut(members.join(families, "id", "left").withColumn("family", F.coalesce("component", "id")).drop("component"), "placed")
-    groups = placed.groupBy("leader").agg(F.min("family").alias("family"), (F.min("family") != F.max("family")).alias("mixed"))
+    groups = placed.groupBy("leader").agg(F.min("family").alias("family"), (F.min("family") != F.max("family")).alias("mixed"),
+                                          (F.count(F.lit(1)) == 1).alias("single"))
     groups = groups.withColumn("family", F.when(F.col("mixed"), -1 - F.col("leader")).otherwise(F.col("family")))
     open_ = cut(postings.join(groups, "leader"), "open-postings")
     several = open_.groupBy("token").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x <> y").select("token")
-    open_ = open_.join(several, "token", "left_semi")
-    apart = open_.select("token", "family").distinct()
-    apart = apart.toDF("token", "f").join(apart.toDF("token", "g"), "token").where("f < g")
+    # A sketch speaks for its own set only, so groups of several classes go without.
+    sketches = found.select(F.col("doc_id").alias("leader"), "sketch").dropDuplicates(["leader"])
+    open_ = open_.join(several, "token", "left_semi").join(sketches, "leader").withColumn("sketch", F.expr("if(single, sketch, null)"))
     sides = [open_.select("token", F.col("family").alias(f), F.col("leader").alias(s), F.col("n").alias("n" + s),
-                          F.col("taken").alias("taken" + s)) for f, s in (("f", "1"), ("g", "2"))]
+                          F.col("taken").alias("taken" + s), F.col("sketch").alias("sketch" + s)) for f, s in (("f", "1"), ("g", "2"))]
     size_fits = f"100 * least(n1, n2) >= {percent} * greatest(n1, n2)"
+    differ = " + ".join(f"bit_count(sketch1[{i}] ^ sketch2[{i}])" for i in range(SKETCH))
+    differ = f"coalesce({100 + percent} * ({differ}) <= {100 - percent} * (n1 + n2), true)"
     # At most the shared prefix shingles and the longer rest can be in both sets.
     enough = f"(100 + {percent}) * (count + greatest(n1 - taken1, n2 - taken2)) >= {percent} * (n1 + n2)"
-    pairs = apart.join(sides[0], ["token", "f"]).join(sides[1], ["token", "g"]).where(size_fits).groupBy(
+    pairs = sides[0].join(sides[1], "token").where("f < g").where(size_fits).where(differ).groupBy(
         "1", "2", "n1", "n2", "taken1", "taken2").count().where(enough).select("1", "2")
     pairs = pairs.unionByName(groups.where("mixed").select(F.col("leader").alias("1"), F.col("leader").alias("2")))
     one, two = (placed.select(F.col("leader").alias(s), F.col("id").alias("id" + s), F.col("family").alias("f" + s)) for s in "12")
