@@ -144,6 +144,13 @@ def test_body_and_cleaning(spark):
     assert rows[5].body_bytes == 0 and len(rows[6].sid) == 64
 
 
+def test_body_with_text_after_the_object(spark):
+    # Made-up bodies: an object followed by white space is valid, by anything else not.
+    ends = {" \n": True, " garbage": False, "]": False, "}": False, ",{}": False, ',"b":1': False, "],[{}": False, "{}": False}
+    df = spark.createDataFrame([('{"referrer":"a"}' + e,) for e in ends], "body string")
+    assert {r.body[16:]: r.body_json for r in parse_body(df).collect()} == ends
+
+
 def test_entity_decoding(spark):
     from viewtally.functions.text import decode_entities, short_title
     titles = ["&quot;x&quot; &apos; &#039; &#x27; &amp;amp;", "Fi &#8217; &hellip; &bogus; &#0; & plain", None, ""]

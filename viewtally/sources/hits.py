@@ -27,7 +27,10 @@ def _string_member(doc: Column, name: str) -> Column:
 
 def parse_body(hits: DataFrame) -> DataFrame:
     """Add body_bytes, body_json, body_referrer and body_session_id."""
-    doc = F.try_parse_json(F.col("body"))
+    # The parser stops after the first value. Only a body without further text can stand in a list and in an object.
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNotNull()
+    doc = F.when(alone, F.try_parse_json(F.col("body")))
     return (
         hits.withColumn("_doc", doc)
         .withColumn("body_bytes", F.coalesce(F.octet_length("body"), F.lit(0)).cast("int"))
