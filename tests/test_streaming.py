@@ -38,7 +38,7 @@ def test_hit_stream_equals_batch_across_restart(spark, data_root, folder):
     staged = os.path.join(work, "incoming")
     files = _split(os.path.join(small_dir, "hits.parquet"), os.path.join(work, "all"), "logged_at", 6)
     os.makedirs(staged)
-    root = os.path.join(work, "state")
+    root = "file://" + os.path.join(work, "state")
     # First run sees half the files, two per micro-batch; the second run resumes.
     for p in files[:3]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
@@ -55,6 +55,7 @@ def test_hit_stream_equals_batch_across_restart(spark, data_root, folder):
     assert sorted(job.rollup("visitors").collect()) == sorted(batch.visitors.collect())
     assert sorted(job.rollup("sessions").collect()) == sorted(batch.sessions.collect())
     assert sorted(job.block_events().collect()) == sorted(batch.block_events.collect())
+    assert sorted(job.counters().collect()) == sorted(batch.counters.collect())
 
 
 def test_hit_stream_replay_is_idempotent(spark, small_dir):
@@ -64,8 +65,8 @@ def test_hit_stream_replay_is_idempotent(spark, small_dir):
     job = run_hit_stream(spark, os.path.dirname(files[0]), small_dir, root, files_per_batch=1)
     before = _rows(job.rollup("views"), ["post_id", "hour"])
     # Replaying the last micro-batch (as after a failure before its marker) changes nothing.
-    last = job.last_commit()["batch"]
-    os.remove(job._commit_file(last))
+    last, horizon = job.last_commit().values()
+    os.remove(job._commit_file(last, horizon))
     batch_rows = spark.read.schema(spark.read.parquet(files[-1]).schema).parquet(files[-1])
     job.process(batch_rows, last)
     assert _rows(job.rollup("views"), ["post_id", "hour"]) == before

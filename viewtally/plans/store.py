@@ -61,6 +61,35 @@ def cut(df: DataFrame, name: str = "cut") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can reach."""
+    files, where = _located(spark, path)
+    return files.exists(where)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, where = _located(spark, path)
+    return files.exists(where) and files.getFileStatus(where).isFile()
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files and folders in ``path``, sorted; none when it does not exist."""
+    files, where = _located(spark, path)
+    found = [s.getPath().getName() for s in files.listStatus(where)] if files.exists(where) else []
+    return sorted(n for n in found if n[0] not in "._")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    files, where = _located(spark, path)
+    files.create(where, True).close()
+
+
 @contextmanager
 def job_conf(spark: SparkSession, **settings: str):
     """Apply SQL settings for the actions run inside the block, then restore them.

@@ -24,7 +24,6 @@ provisional set, which equals the batch job over the same rows.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +54,7 @@ class HitLogStream:
         self.posts = read_table(spark, source_dir, "posts")
         self.unblocks = read_table(spark, source_dir, "unblocks")
         ranges_dir = self.path("ip_ranges")
-        if not os.path.exists(os.path.join(ranges_dir, "_SUCCESS")):
+        if not store.exists(spark, os.path.join(ranges_dir, "_SUCCESS")):
             ranges, _ = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
             store.write_table(ranges, ranges_dir)
         self.ranges = spark.read.parquet(ranges_dir)
@@ -64,23 +63,22 @@ class HitLogStream:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _commit_file(self, batch_id: int) -> str:
-        return self.path("commits", f"{batch_id:012d}.json")
+    def _commit_file(self, batch_id: int, horizon_us: int) -> str:
+        """An empty file whose name says all, so that any storage writes it at once."""
+        return self.path("commits", f"{batch_id:012d}_{horizon_us}")
 
     def last_commit(self) -> dict | None:
-        d = self.path("commits")
-        if not os.path.isdir(d):
-            return None
-        names = sorted(n for n in os.listdir(d) if n.endswith(".json"))
+        names = store.names(self.spark, self.path("commits"))
         if not names:
             return None
-        with open(os.path.join(d, names[-1])) as fh:
-            return json.load(fh)
+        batch_id, horizon_us = names[-1].split("_")
+        return {"batch": int(batch_id), "horizon_us": int(horizon_us)}
 
-    def _read_or_empty(self, path: str, schema) -> DataFrame:
-        if os.path.exists(os.path.join(path, "_SUCCESS")):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def _saved(self, name: str, batch_id: int | None, schema) -> DataFrame:
+        """State that a batch saved; empty before the first batch, an error when it is missing after one."""
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name, str(batch_id)))
 
     # ------------------------------------------------------------- step
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,15 +97,9 @@ class HitLogStream:
         late = new.where(F.unix_micros("ts") < F.lit(prev_h))
         store.write_table(late, self.path("late", f"batch={batch_id}"))
         new = new.where(F.unix_micros("ts") >= F.lit(prev_h))
-        pending_schema = new.schema
-        pending = new
-        if prev_batch is not None:
-            pending = self._read_or_empty(self.path("pending", str(prev_batch)), pending_schema) \
-                .unionByName(new)
-        dstate = self._read_or_empty(self.path("dedup_state", str(prev_batch)), fold_state.DEDUP_STATE) \
-            if prev_batch is not None else self.spark.createDataFrame([], fold_state.DEDUP_STATE)
-        tstate = self._read_or_empty(self.path("throttle_state", str(prev_batch)), fold_state.THROTTLE_STATE) \
-            if prev_batch is not None else self.spark.createDataFrame([], fold_state.THROTTLE_STATE)
+        pending = self._saved("pending", prev_batch, new.schema).unionByName(new)
+        dstate = self._saved("dedup_state", prev_batch, fold_state.DEDUP_STATE)
+        tstate = self._saved("throttle_state", prev_batch, fold_state.THROTTLE_STATE)
 
         # Each fold's output is written once and split after reading it back.
         work = self.path("work", str(batch_id))
@@ -142,11 +134,18 @@ class HitLogStream:
         store.write_table(hits.where(F.unix_micros("ts") >= F.lit(horizon)).select(*HIT_COLUMNS),
                           self.path("pending", str(batch_id)))
 
-        os.makedirs(self.path("commits"), exist_ok=True)
-        tmp = self._commit_file(batch_id) + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"batch": batch_id, "horizon_us": horizon}, fh)
-        os.replace(tmp, self._commit_file(batch_id))
+        self._put_counters(prev_batch, batch_id, fin, prov)
+        store.mark(self.spark, self._commit_file(batch_id, horizon))
+
+    def _put_counters(self, prev_batch: int | None, batch_id: int, final: DataFrame, provisional: DataFrame) -> None:
+        """Add the batch's final views to the last final counters, and the provisional ones on top of those."""
+        before = read_table(self.spark, self.source_dir, "counters") if prev_batch is None \
+            else self._saved("counters_final", prev_batch, schemas.COUNTERS)
+        store.write_table(rollups.lifetime_counters(before, rollups.rollup_views(final)),
+                          self.path("counters_final", str(batch_id)))
+        store.write_table(rollups.lifetime_counters(self._saved("counters_final", batch_id, schemas.COUNTERS),
+                                                    rollups.rollup_views(provisional)),
+                          self.path("counters", str(batch_id)))
 
     def _put_deltas(self, batch_id: str, admitted: DataFrame, kind: str) -> None:
         parts = {
@@ -170,18 +169,18 @@ class HitLogStream:
         if last is None:
             return self.spark.createDataFrame([], schema)
         deltas = os.path.join(self.path("rollups"), name, "deltas")
-        committed = [f"batch={b}" for b in range(last["batch"] + 1)
-                     if os.path.exists(os.path.join(deltas, f"batch={b}", "_SUCCESS"))]
-        parts = [self.spark.read.schema(schema).parquet(*[os.path.join(deltas, c) for c in committed])] if committed else []
-        prov = self.path("provisional_rollups", name, str(last["batch"]))
-        parts.append(self._read_or_empty(prov, schema))
-        u = parts[0]
-        for p in parts[1:]:
-            u = u.unionByName(p)
-        return RollupStore.RULES[name](u.select(*schema.fieldNames()))
+        committed = [os.path.join(deltas, n) for n in store.names(self.spark, deltas)
+                     if int(n.removeprefix("batch=")) <= last["batch"]]
+        provisional = self.path("provisional_rollups", name, str(last["batch"]))
+        parts = self.spark.read.schema(schema).parquet(*committed, provisional)
+        return RollupStore.RULES[name](parts.select(*schema.fieldNames()))
 
     def counters(self) -> DataFrame:
-        return rollups.lifetime_counters(read_table(self.spark, self.source_dir, "counters"), self.rollup("views"))
+        """The lifetime counters as of the last committed batch."""
+        last = self.last_commit()
+        if last is None:
+            return read_table(self.spark, self.source_dir, "counters")
+        return self._saved("counters", last["batch"], schemas.COUNTERS)
 
     def block_events(self) -> DataFrame:
         last = self.last_commit()
@@ -200,7 +199,7 @@ def run_hit_stream(spark: SparkSession, hits_path: str, source_dir: str, root: s
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        reader.parquet(stream_path(hits_path))
+        reader.parquet(stream_path(spark, hits_path))
         .writeStream.foreachBatch(job.process)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)

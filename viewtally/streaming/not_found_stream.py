@@ -32,7 +32,7 @@ def run_not_found_stream(spark: SparkSession, requests_path: str, root: str, sit
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        reader.parquet(stream_path(requests_path))
+        reader.parquet(stream_path(spark, requests_path))
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
