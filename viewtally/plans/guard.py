@@ -92,9 +92,9 @@ def resolve_country(spark: SparkSession, source_dir: str, site: Site = DEFAULT_S
     return v.join(found, "client_ip", "left").select("hit_id", addresses.final_country(code).alias("country_code"))
 
 
-def load_ip_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The validated, non-overlapping address-range table."""
-    return ip_ranges.load_ip_ranges(spark, source_dir)
+def load_ip_ranges(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the validated, non-overlapping address-range table."""
+    return ip_ranges.load_ip_ranges(spark, source_dir, out_dir)
 
 
 def dedup_views(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -92,21 +92,33 @@ QUALIFY rank <= 50
 
 # ------------------------------------------------------------------ queries
 
-def rollup_not_found(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The broken-link table: hits, first and last time per (URL, referrer)."""
+def rollup_not_found(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE, out_dir: str | None = None,
+                     batch_id: str = "request-log") -> DataFrame:
+    """Merge the request log into the stored broken-link table and return that table.
+
+    It has hits, first and last time per (URL, referrer) and lies below
+    ``out_dir``, by default a new folder below the checkpoint folder. Logs with
+    other batch ids add up; the same id again replaces its own rows.
+    """
+    table = RollupStore(spark, out_dir or store.new_store(spark, "not-found"), "not_found")
+    table.put(batch_id, _broken_links(spark, source_dir, site))
+    return table.read()
+
+
+def _broken_links(spark: SparkSession, source_dir: str, site: Site) -> DataFrame:
     return rollups.rollup_not_found(read_table(spark, source_dir, "not_found_hits"), site.home_url)
 
 
 def not_found_totals(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Number of (URL, referrer) pairs and total missing-page hits."""
-    t = rollup_not_found(spark, source_dir, site)
+    t = _broken_links(spark, source_dir, site)
     return t.agg(F.count("*").cast("long").alias("pairs"),
                  F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("hits"))
 
 
 def top_not_found(spark: SparkSession, source_dir: str, limit: int = 50, site: Site = DEFAULT_SITE) -> DataFrame:
     """The fifty most requested missing URLs with their referrers."""
-    t = rollup_not_found(spark, source_dir, site)
+    t = _broken_links(spark, source_dir, site)
     top = top_n(t, [F.desc("hits"), F.desc("last_seen"), F.asc("url"), F.asc("referrer")], limit)
     return top.select(F.col("rank").cast("int"), "url", "referrer", F.col("hits").cast("long"),
                       "first_seen", "last_seen")
@@ -146,7 +158,7 @@ def purge_visitors(spark: SparkSession, source_dir: str, today=TODAY, days: int
 
 def purge_not_found(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Empty the broken-link table (a purge with no retention)."""
-    t = rollup_not_found(spark, source_dir, site).withColumn("day", F.to_date("last_seen"))
+    t = _broken_links(spark, source_dir, site).withColumn("day", F.to_date("last_seen"))
     kept, report = purge_table(t, "day", TODAY, 0)
     store.write_table(kept.drop("day"), os.path.join(store.new_store(spark, "not_found"), "not_found"))
     return report

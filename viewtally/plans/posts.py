@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from viewtally.config import DEFAULT_SITE, Site
 from viewtally.functions.text import decode_entities, short_title
 from viewtally.functions.timecols import lit_ts, to_instant, utc_date
+from viewtally.plans import store
 from viewtally.plans.common import (
     NOW, PERIOD_FROM, PERIOD_TO, RANGE_FROM, RANGE_TO, attach_row, dense_rank_by_buckets,
     in_days, sum0, top_n, top_n_per,
 )
 from viewtally.plans.ingest import ingested
-from viewtally.sources.tables import read_counters, read_posts
+from viewtally.sources.tables import read_counters, read_posts, read_table
 
 # Post types that site search never returns.
 INTERNAL_TYPES = (
@@ -259,15 +261,31 @@ def audit_counters(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SI
     return audit(read_counters(spark, source_dir), ingested(spark, source_dir, site).views)
 
 
-def resync_counters(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Counters raised to the logged views where they fall short; never lowered."""
-    return resync(read_counters(spark, source_dir), ingested(spark, source_dir, site).views)
+def resync_counters(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
+                    out_dir: str | None = None) -> DataFrame:
+    """Counters raised to the logged views where they fall short; never lowered.
 
+    The resynced table is written to ``counters`` below ``out_dir``, by default a
+    new folder below the checkpoint folder.
+    """
+    changes = resync(read_counters(spark, source_dir), ingested(spark, source_dir, site).views)
+    _write_counters(changes.select("post_id", F.col("new_count").alias("lifetime_views")), out_dir)
+    return changes
+
+
+def _write_counters(counters: DataFrame, out_dir: str | None) -> None:
+    out = out_dir or store.new_store(counters.sparkSession, "counters")
+    store.write_table(counters, os.path.join(out, "counters"))
 
-def override_counters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Administrator counter edits applied in time order, with old and new values."""
-    from viewtally.sources.tables import read_table
-    per_edit, _ = apply_edits(read_counters(spark, source_dir), read_table(spark, source_dir, "counter_edits"))
+
+def override_counters(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Administrator counter edits applied in time order, with old and new values.
+
+    The corrected table is written to ``counters`` below ``out_dir``, by default a
+    new folder below the checkpoint folder.
+    """
+    per_edit, corrected = apply_edits(read_counters(spark, source_dir), read_table(spark, source_dir, "counter_edits"))
+    _write_counters(corrected, out_dir)
     return per_edit
 
 

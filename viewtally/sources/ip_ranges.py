@@ -11,7 +11,9 @@ per-bucket answers gives the exact pairwise result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions import ip
@@ -21,12 +23,17 @@ from viewtally.sources.tables import read_table
 RANGE_KEY = ["family", "lo", "hi", "country_code"]
 
 
+def _trimmed(name: str) -> Column:
+    """A column without ASCII white space at its ends."""
+    return F.trim(F.col(name), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def parse_ranges(raw: DataFrame) -> DataFrame:
     """Normalise bounds and codes; ``reject_reason`` is NULL for a usable row."""
-    raw = raw.withColumn("_s", F.trim(F.col("range_start"))).withColumn("_e", F.trim(F.col("range_end")))
+    raw = raw.withColumn("_s", _trimmed("range_start")).withColumn("_e", _trimmed("range_end"))
     raw = ip.with_ip_bytes(ip.with_ip_bytes(raw, "_s", "_bs"), "_e", "_be")
     bs, be = F.col("_bs"), F.col("_be")
-    code = F.upper(F.trim(F.col("country_code")))
+    code = F.upper(_trimmed("country_code"))
     reason = (
         F.when(bs.isNull() | be.isNull(), F.lit("unparsable_bound"))
         .when(F.length(bs) != F.length(be), F.lit("family_mismatch"))
@@ -136,7 +143,15 @@ def validate_ranges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merge_islands(accepted), rejected
 
 
-def load_ip_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The validated, non-overlapping range table of a downloaded file."""
-    table, _ = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
-    return table
+def load_ip_ranges(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Install the validated, non-overlapping range table of a downloaded file.
+
+    ``out_dir``, by default a new folder below the checkpoint folder, receives the
+    table as ``ip_ranges`` and the rejected rows with their reasons as
+    ``ip_ranges_rejected``.
+    """
+    out = out_dir or store.new_store(spark, "ranges")
+    table, rejected = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
+    store.write_table(rejected, os.path.join(out, "ip_ranges_rejected"))
+    store.write_table(table, os.path.join(out, "ip_ranges"))
+    return spark.read.parquet(os.path.join(out, "ip_ranges"))
