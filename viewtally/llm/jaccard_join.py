@@ -8,8 +8,8 @@ must then share one among their first few, their prefix. The join runs on groups
 2. each group is first tried against one or two others per prefix shingle, which
    connects large families of near copies with few comparisons;
 3. then all group pairs are formed that share prefix shingles and are not yet
-   connected, unless sketches of their sets or the number of shared prefix
-   shingles prove that they cannot reach the threshold;
+   connected, unless sketches of their sets or the places of the shared shingle
+   prove that they cannot reach the threshold;
 4. the remaining pairs are expanded to their members and verified on whole texts.
 
 Pairs inside a connected family and pairs that the sketches rule out never leave
@@ -173,7 +173,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     members = cut(classes.join(leaders, ["n", "p"]).select("id", "leader", "n"), "members")
     leading = members.where("id = leader").select("leader", F.col("n").alias("size"))
     postings = found.join(leading, found["doc_id"] == leading["leader"]).dropDuplicates(["leader"]).select(
-        "leader", "n", F.size("prefix").alias("taken"), F.explode("prefix").alias("token"))
+        "leader", "n", F.posexplode("prefix").alias("place", "token")).withColumn("left", F.expr("n - place")).drop("place")
 
     # Tokens of one group alone find nothing. Sizes within a factor of 1.25 share one of two bands.
     shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("token")
@@ -209,14 +209,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sketches = found.select(F.col("doc_id").alias("leader"), "sketch").dropDuplicates(["leader"])
     open_ = open_.join(several, "token", "left_semi").join(sketches, "leader").withColumn("sketch", F.expr("if(single, sketch, null)"))
     sides = [open_.select("token", F.col("family").alias(f), F.col("leader").alias(s), F.col("n").alias("n" + s),
-                          F.col("taken").alias("taken" + s), F.col("sketch").alias("sketch" + s)) for f, s in (("f", "1"), ("g", "2"))]
-    size_fits = f"100 * least(n1, n2) >= {percent} * greatest(n1, n2)"
+                          F.col("left").alias("left" + s), F.col("sketch").alias("sketch" + s)) for f, s in (("f", "1"), ("g", "2"))]
+    # All common shingles follow the first one, so enough must be left there in both sets. This also bounds the sizes.
+    enough = f"(100 + {percent}) * least(left1, left2) >= {percent} * (n1 + n2)"
     differ = " + ".join(f"bit_count(sketch1[{i}] ^ sketch2[{i}])" for i in range(SKETCH))
     differ = f"coalesce({100 + percent} * ({differ}) <= {100 - percent} * (n1 + n2), true)"
-    # At most the shared prefix shingles and the longer rest can be in both sets.
-    enough = f"(100 + {percent}) * (count + greatest(n1 - taken1, n2 - taken2)) >= {percent} * (n1 + n2)"
-    pairs = sides[0].join(sides[1], "token").where("f < g").where(size_fits).where(differ).groupBy(
-        "1", "2", "n1", "n2", "taken1", "taken2").count().where(enough).select("1", "2")
+    pairs = sides[0].join(sides[1], "token").where("f < g").where(enough).where(differ).select("1", "2").distinct()
     pairs = pairs.unionByName(groups.where("mixed").select(F.col("leader").alias("1"), F.col("leader").alias("2")))
     one, two = (placed.select(F.col("leader").alias(s), F.col("id").alias("id" + s), F.col("family").alias("f" + s)) for s in "12")
     expanded = pairs.join(one, "1").join(two, "2").where("f1 <> f2").select(
