@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from viewtally.plans import guard, maintenance, posts
+from viewtally.plans import guard, maintenance, posts, traffic
+from viewtally.plans.ingest import run_ingest, use_store
+from viewtally.sources.hits import parse_body
 from viewtally.sources.ip_ranges import parse_ranges
 
 
@@ -42,3 +44,18 @@ def test_range_fields_lose_all_white_space_at_their_ends(spark):
     raw = spark.createDataFrame([("\t192.0.2.0", "192.0.2.9\r", " de\r\n")], "range_start string, range_end string, country_code string")
     row = parse_ranges(raw).first()
     assert (row.reject_reason, row.country_code) == (None, "DE")
+
+
+def test_reports_read_an_earlier_store(spark, small_dir):
+    out = run_ingest(spark, small_dir).path
+    # A folder without tables: the report can only come from the store.
+    elsewhere = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    use_store(spark, elsewhere, out)
+    assert traffic.total_views(spark, elsewhere).collect() == traffic.total_views(spark, small_dir).collect()
+
+
+def test_last_of_repeated_members_counts(spark):
+    # Bodies made up for the test.
+    bodies = [('{"referrer":"a","referrer":"b"}',), ('{"referrer":"a"} more',)]
+    rows = parse_body(spark.createDataFrame(bodies, "body string")).collect()
+    assert [(r.body_json, r.body_referrer) for r in rows] == [(True, "b"), (False, None)]

@@ -31,7 +31,7 @@ from viewtally.config import DEFAULT_SITE, Site
 from viewtally.operators import addresses, admission, folds, geo, rollups
 from viewtally.plans import store
 from viewtally.sources import schemas
-from viewtally.sources.hits import parse_body, read_hit_log, with_clean_fields
+from viewtally.sources.hits import REPEATED_MEMBERS, parse_body, read_hit_log, with_clean_fields
 from viewtally.sources.ip_ranges import validate_ranges
 from viewtally.sources.tables import read_table
 
@@ -128,7 +128,7 @@ class Rollups:
     ranges: DataFrame
 
 
-INGEST_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+INGEST_CONF = {"spark.sql.constraintPropagation.enabled": "false", **REPEATED_MEMBERS}
 
 
 def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
@@ -221,6 +221,14 @@ def ingested(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) ->
     return tables
 
 
+def use_store(spark: SparkSession, source_dir: str, path: str, site: Site = DEFAULT_SITE) -> Rollups:
+    """Let all reports on ``source_dir`` read the tables that an earlier application's job wrote to ``path``."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), site)
+    with _LOCK:
+        _RUNS[key] = open_rollups(spark, path)
+        return _RUNS[key]
+
+
 def ingest_hit_log(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Run the batch job and return its views rollup (post_id, hour, views)."""
     return ingested(spark, source_dir, site).views

@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import REFERRER_MAX, SESSION_ID_MAX, Site, DEFAULT_SITE
+from viewtally.plans.store import job_conf
 from viewtally.sources.tables import read_table
 
+#: Lets a JSON object name a member twice; the last one counts. Spark reads this setting while it analyses a plan.
+REPEATED_MEMBERS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def read_hit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """All rows of the hit log, redelivered copies included."""
@@ -26,7 +30,12 @@ def _string_member(doc: Column, name: str) -> Column:
 
 
 def parse_body(hits: DataFrame) -> DataFrame:
-    """Add body_bytes, body_json, body_referrer and body_session_id."""
+    """Add body_bytes, body_json, body_referrer and body_session_id. Of repeated members the last one counts."""
+    with job_conf(hits.sparkSession, **REPEATED_MEMBERS):
+        return _with_body_members(hits)
+
+
+def _with_body_members(hits: DataFrame) -> DataFrame:
     # The parser stops after the first value. Only a body without further text can stand in a list and in an object.
     alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() \
         & F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNotNull()
