@@ -33,13 +33,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     """Keep one row of every group of near duplicates: that with the smallest id, null last.
 
     Every row counts as a document of its own, so rows without an id take part too.
+    Of rows without words that share an id, one stays.
     """
     # Written, so that a row keeps its key however often it is read.
     rows = cut(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("row")), "rows")
     groups = jaccard_join.join_similar(rows.select(F.col("row_id").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "member")
     order = F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", F.xxhash64("row.text", "row.source").alias("digest"), "row_id")
     ranked = rows.select("row_id", order.alias("order")).join(groups, F.col("row_id") == F.col("member"))
-    kept = ranked.groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row_id").alias("kept_id"))
+    wordless = (F.col("n_shingles") == 0) & F.col("order.doc_id").isNotNull()
+    group = [F.when(~wordless, F.col("component_id")).alias("component"), F.when(wordless, F.col("order.doc_id")).alias("id")]
+    kept = ranked.groupBy(*group).agg(F.min("order").alias("first")).select(F.col("first.row_id").alias("kept_id"))
     return rows.join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select("row.*")
 
 
