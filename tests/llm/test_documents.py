@@ -149,6 +149,16 @@ def test_mixing_meets_targets(docs, rows):
         assert taken[source] == pytest.approx(t, rel=0.1, abs=20)
 
 
+def test_mixing_does_not_depend_on_how_the_input_is_split(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, i, i // 3]), "w " * rng.randint(0, 40) + str(i), rng.choice("ab")) for i in range(600)]
+    rows += [(5, "one row that came very often", "a")] * 90
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [collections.Counter(mixing.mix_sources(d, group_rows=20).select("row.doc_id", "row.text", "copies").collect())
+             for d in (docs.coalesce(1), docs.repartition(7))]
+    assert found[0] == found[1] and found[0].total() == len(rows)
+
+
 def test_embeddings(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))

@@ -104,7 +104,7 @@ def _round_group(limit: int):
         tilt = table["tilt"].to_numpy()
         with np.errstate(over="ignore", invalid="ignore"):
             rate = np.where(np.isinf(tilt), limit, np.minimum(limit, np.exp(tilt * size)))
-        order = np.lexsort((table["row_id"].to_numpy(), table["doc_id"].to_numpy(), -size))
+        order = np.lexsort((table["row_id"].to_numpy(), table["digest"].to_numpy(), table["doc_id"].to_numpy(), -size))
         copies, owed = np.zeros(len(size), np.int64), 0.0
         for i, n, r in zip(order.tolist(), size[order].tolist(), rate[order].tolist()):
             owed += r * n
@@ -115,6 +115,25 @@ def _round_group(limit: int):
     return run
 
 
+def _slices(sizes: DataFrame, group_rows: int) -> DataFrame:
+    """Add ``slice``: 0, but where more than ``group_rows`` rows are equal, these are dealt over several slices.
+
+    Equal rows are interchangeable, so only how many each slice gets must not
+    depend on how the input is split. They are numbered within the blocks that
+    were written together, after the rows of earlier blocks.
+    """
+    block = F.shiftright("row_id", 33).alias("block")
+    blocks = sizes.where("size > 0").groupBy("digest", block).agg(F.count(F.lit(1)).alias("n"))
+    key = Window.partitionBy("digest")
+    many = blocks.withColumns({"all": F.sum("n").over(key), "before": F.sum("n").over(key.orderBy("block")) - F.col("n")}).where(
+        F.col("all") > group_rows).select(F.col("digest").alias("d"), F.col("block").alias("b"), "before")
+    many = cut(many, "equal-rows")
+    found = sizes.withColumn("block", block).join(many, (F.col("digest") == F.col("d")) & (F.col("block") == F.col("b")), "left")
+    number = F.row_number().over(Window.partitionBy("d", "b").orderBy("row_id")) + F.col("before") - 1
+    numbered = found.where("d is not null").withColumn("slice", F.floor(number / group_rows))
+    return found.where("d is null").withColumn("slice", F.lit(0).cast("long")).unionByName(numbered).drop("block", "d", "b", "before")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: int = 3, group_rows: int = 20_000,
                 columns: list[str] | None = None) -> DataFrame:
     """How often the mix takes each document: ``row`` (``columns`` or all), ``size``, ``source_size``, ``target``, ``copies``.
@@ -124,19 +143,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: in
     of its own. No document is taken more than ``limit`` times, and documents
     without words once. Rates are rounded in groups of about ``group_rows``
     documents of a source, so the error stays below a small document's size per
-    group. Rows that share a ``doc_id`` are documents of their own. An empty
-    table gives no rows.
+    group. Groups follow from ids and texts, not from how the input is split.
+    Rows that share a ``doc_id`` are documents of their own. An empty table
+    gives no rows.
     """
     rows = cut(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "source",
-                           word_count("text").alias("size"), F.struct(*(columns or docs.columns)).alias("row")), "sized")
-    sizes = rows.select("row_id", "doc_id", "source", "size")
+                           F.xxhash64("doc_id", "text", "source").alias("digest"), word_count("text").alias("size"), F.struct(*(columns or docs.columns)).alias("row")), "sized")
+    sizes = rows.select("row_id", "doc_id", "source", "digest", "size")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     groups = F.ceil(F.col("documents") / group_rows)
     targets = source_tilts(sizes, source_targets(sources, weights, limit), limit)
     targets = cut(targets.join(sources.select(F.col("source").alias("of"), groups.alias("groups")),
                                F.col("of").eqNullSafe(F.col("source"))).drop("of").withColumnRenamed("source", "of"), "targets")
-    copies = sizes.join(targets, F.col("of").eqNullSafe(F.col("source"))).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "row_id"), "groups")).groupBy("of", "part").applyInArrow(
+    # Documents without words do not change what the others get, so they may go anywhere.
+    spread = F.when(F.col("size") > 0, F.xxhash64("digest", "slice")).otherwise(F.xxhash64("row_id"))
+    copies = _slices(sizes, group_rows).join(targets, F.col("of").eqNullSafe(F.col("source"))).withColumn(
+        "part", F.pmod(spread, "groups")).groupBy("of", "part").applyInArrow(
         _round_group(limit), "row_id long, copies long").withColumnRenamed("row_id", "copied")
     found = rows.join(copies, F.col("row_id") == F.col("copied"))
     return found.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(
