@@ -182,6 +182,18 @@ def test_strict_personal_data():
     assert found == [("email", "a@b.example"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-0199")]
 
 
+@pytest.mark.parametrize("text, want", [
+    # Made-up contact data.
+    ("212-555-0134 646-555-0199", {("phone", "212-555-0134"), ("phone", "646-555-0199")}),
+    ("2024 212-555-0134", {("phone", "212-555-0134"), ("card", "2024 212-555-0134")}),
+    ("10.0.0.25 (212) 555-0134", {("phone", "(212) 555-0134")}),
+    ("at 10[.]0[.]0[.]25 or 10 dot 0 dot 0 dot 26", {("ip", "10[.]0[.]0[.]25"), ("ip", "10 dot 0 dot 0 dot 26")}),
+])
+def test_proposed_personal_data(text, want):
+    found = personal_data.proposals(text, personal_data.strict_spans(text))
+    assert want <= {(personal_data.KINDS[kind], text[a:b]) for a, kind, b in found}
+
+
 def test_classifiers_learn_and_score_odd_texts(spark, docs, rows):
     rng = random.Random(5)
     prose = lambda n: " ".join(rng.choice(["sun", "tree", "river", "stone", "cloud", "bird"]) + rng.choice("abcdef") for _ in range(n))

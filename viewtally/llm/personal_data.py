@@ -10,6 +10,7 @@ kind, calibrated on rows kept out of the fit, selects what is added.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Proposals: spelt-out addresses, and digits with separators.
+# Proposals: spelt-out addresses, and runs of digit groups with separators.
 LOOSE_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}(?: ?[(\[]at[)\]] ?| at )[\w-]{1,63}(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[\w-]{1,63})+")
-LOOSE_NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./_-]{0,2}[0-9]){8,22}")
+LOOSE_IP = re.compile(r"(?<![0-9])(?=([0-9]{1,3}(?:(?: ?[(\[{](?:dot|\.)[)\]}] ?| dot | ?\. ?|[-_,])[0-9]{1,3}){3})(?![0-9]))")
+GROUP = re.compile("[0-9]+")
+BETWEEN = re.compile("[ ()./_-]{1,2}")
 
 
 def luhn(digits: str) -> bool:
@@ -68,15 +71,48 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def clear_of(taken: list[tuple[int, int, int]], spans: list[tuple[int, int]]) -> list[bool]:
+    """Whether each of ``spans``, sorted by end, overlaps none of ``taken``, sorted by start."""
+    clear, i, reach = [], 0, 0
+    for start, end in spans:
+        while i < len(taken) and taken[i][0] < end:
+            reach = max(reach, taken[i][2])
+            i += 1
+        clear.append(reach <= start)
+    return clear
+
+
 def proposals(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Looser spans of every kind they may be, outside strict finds. Spans of different kinds may overlap."""
-    found = []
-    if " at" in text or "(at" in text or "[at" in text:
-        found += [(m.start(), 0, m.end()) for m in LOOSE_EMAIL.finditer(text)]
-    for m in LOOSE_NUMBER.finditer(text):
-        n = len(digits_of(m[0]))
-        found += [(m.start(), kind, m.end()) for kind, ok in ((2, 14 <= n <= 19), (3, 10 <= n <= 15)) if ok]
-    return [s for s in found if not any(s[0] < end and start < s[2] for start, _, end in taken)]
+    """Looser spans of every kind they may be, outside strict finds. Spans may overlap.
+
+    A number may be any run of neighbouring digit groups, so that it is found
+    beside other numbers too.
+    """
+    emails = [m.span() for m in LOOSE_EMAIL.finditer(text)] if " at" in text or "(at" in text or "[at" in text else []
+    ips = [m.span(1) for m in LOOSE_IP.finditer(text) if all(int(g) <= 255 for g in GROUP.findall(m[1]))]
+    found = [(start, kind, end) for kind, spans in enumerate((emails, ips))
+             for (start, end), clear in zip(spans, clear_of(taken, spans)) if clear]
+    groups = [m.span() for m in GROUP.finditer(text)]
+    run: list[tuple[int, int]] = []  # the groups that a number ending here may have
+    for (start, end), clear in zip(groups, clear_of(taken, groups)):
+        if not clear:
+            run = []
+            continue
+        if run and not BETWEEN.fullmatch(text, run[-1][1], start):
+            run = []
+        run.append((start, end))
+        n = 0
+        for i in range(len(run) - 1, -1, -1):
+            first = run[i][0]
+            n += run[i][1] - first
+            if n > 19:
+                run = run[i + 1 :]
+                break
+            if n >= 10:
+                # An opening bracket belongs to the number that closes it.
+                opened = first > 0 and text[first - 1] == "(" and ")" in text[first:end]
+                found += [(first - opened, kind, end) for kind, ok in ((2, n >= 14), (3, n <= 15)) if ok]
+    return found
 
 
 def describe(text: str, start: int, kind: int, end: int) -> list[float]:
@@ -84,12 +120,14 @@ def describe(text: str, start: int, kind: int, end: int) -> list[float]:
     span, digits = text[start:end], digits_of(text[start:end])
     groups = [len(g) for g in re.findall("[0-9]+", span)]
     before, after = text[max(0, start - 1) : start], text[end : end + 1]
+    near = [any("0" <= c <= "9" for c in part) for part in (text[max(0, start - 2) : start], text[end : end + 2])]
     cue = text[max(0, start - 24) : start].lower()
     return [kind, len(span), len(digits), len(groups), max(groups, default=0), min(groups, default=0),
             sum(not c.isalnum() for c in span), "(" in span, span.count(".") + span.count("/") + span.count("_"),
             luhn(digits) if digits else 0, before.isalnum() or before in "=_\"#", after.isalnum() or after in "=_\"#",
             any(w in cue for w in ("tel", "phone", "call", "mobile", "fax")), any(w in cue for w in ("card", "visa", "credit")),
-            any(w in cue for w in ("mail", "contact", "write"))]
+            any(w in cue for w in ("mail", "contact", "write")), *near, *(groups[:1] or [0]), *(groups[-1:] or [0]),
+            len({c for c in span if not c.isalnum()})]
 
 
 def respell(span: str, kind: int, way: int) -> str | None:
@@ -98,6 +136,8 @@ def respell(span: str, kind: int, way: int) -> str | None:
         at, dot = ((" at ", " dot "), ("(at)", "."), (" [at] ", " [dot] "))[way % 3]
         name, _, domain = span.partition("@")
         return name + at + domain.replace(".", dot)
+    if kind == 1:
+        return span.replace(".", ("[.]", " dot ", "(dot)", " . ", "-")[way % 5])
     digits = digits_of(span)
     if kind == 2:
         return ("." if way % 2 else "/").join(re.findall("[0-9]{1,4}", digits))
@@ -107,22 +147,49 @@ def respell(span: str, kind: int, way: int) -> str | None:
     return None
 
 
+def examples(text: str, turn: int = 0) -> Iterator[tuple[list[float], int]]:
+    """Described proposals: those in ``text`` as 0, its strict finds in other spellings as 1.
+
+    What overlaps a respelt find without being it is 0 as well.
+    """
+    strict = strict_spans(text)
+    for s in proposals(text, strict):
+        yield describe(text, *s), 0
+    for start, kind, end in strict:
+        new = respell(text[start:end], kind, turn + start)
+        if new:
+            before = text[max(0, start - 90) : start]
+            own = (len(before), kind, len(before) + len(new))
+            near = before + new + text[end : end + 90]
+            for s in proposals(near, strict_spans(near)):
+                if s[0] < own[2] and own[0] < s[2]:
+                    yield describe(near, *s), int(s == own)
+
+
 class SpanModel:
     """Boosted trees over proposals, with the lowest accepted probability of each kind."""
 
     def __init__(self, trees: BoostedTrees | None, cuts: dict[int, float]) -> None:
         self.trees, self.cuts = trees, cuts
 
-    def accept(self, text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """The proposals that pass, the likeliest first where they overlap."""
-        if not spans or self.trees is None:
-            return []
-        p = self.trees.predict(np.array([describe(text, *s) for s in spans], float))
-        chosen: list[tuple[int, int, int]] = []
-        for i in np.argsort(-p, kind="stable"):
-            start, kind, end = spans[i]
-            if p[i] >= self.cuts.get(kind, 2) and all(end <= a or b <= start for a, _, b in chosen):
-                chosen.append(spans[i])
+    def accept(self, texts: list[str], spans: list[list[tuple[int, int, int]]]) -> list[list[tuple[int, int, int]]]:
+        """The proposals of each text that pass, the likeliest first where they overlap."""
+        passed: list[list[tuple[float, tuple[int, int, int]]]] = [[] for _ in texts]
+        flat = [(n, s) for n, own in enumerate(spans) for s in own] if self.trees else []
+        for at in range(0, len(flat), 20_000):
+            part = flat[at : at + 20_000]
+            p = self.trees.predict(np.array([describe(texts[n], *s) for n, s in part], float))
+            for (n, s), q in zip(part, p.tolist()):
+                if q >= self.cuts.get(s[1], 2):
+                    passed[n].append((-q, s))
+        chosen = []
+        for own in passed:
+            kept: list[tuple[int, int, int]] = []
+            for _, s in sorted(own):
+                at = bisect(kept, s)
+                if (at == 0 or kept[at - 1][2] <= s[0]) and (at == len(kept) or s[2] <= kept[at][0]):
+                    kept.insert(at, s)
+            chosen.append(kept)
         return chosen
 
 
@@ -134,18 +201,8 @@ def fit_spans(docs: DataFrame, documents: int = 4000, rows: int = 40_000, precis
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = [], []
-            for n, text in enumerate(batch.column(0).to_pylist()):
-                text = text or ""
-                strict = strict_spans(text)
-                for s in proposals(text, strict):
-                    x.append(describe(text, *s))
-                    y.append(0)
-                for start, kind, end in strict:
-                    new = respell(text[start:end], kind, n + start)
-                    if new:
-                        x.append(describe(text[:start] + new + text[end:], start, kind, start + len(new)))
-                        y.append(1)
+            found = [e for n, text in enumerate(batch.column(0).to_pylist()) for e in examples(text or "", n)]
+            x, y = [e[0] for e in found], [e[1] for e in found]
             yield pa.RecordBatch.from_arrays([pa.array([[float(v) for v in r] for r in x], pa.list_(pa.float64())),
                                               pa.array(y, pa.int32())], ["x", "y"])
 
@@ -161,7 +218,7 @@ def fit_spans(docs: DataFrame, documents: int = 4000, rows: int = 40_000, precis
     kept = np.arange(len(y)) % 4 == 0
     trees = BoostedTrees().fit(x[~kept], y[~kept])
     p, cuts = trees.predict(x[kept]), {}
-    for kind in (0, 2, 3):
+    for kind in range(4):
         own = np.flatnonzero(x[kept][:, 0] == kind)
         own = own[np.argsort(-p[own], kind="stable")]
         good = np.cumsum(y[kept][own]) / np.arange(1, len(own) + 1)
@@ -188,9 +245,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(1).to_pylist():
-                strict = strict_spans(text or "")
-                extra = model.accept(text or "", proposals(text or "", strict))
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            finds = [strict_spans(text) for text in texts]
+            added = model.accept(texts, [proposals(text, strict) for text, strict in zip(texts, finds)])
+            for strict, extra in zip(finds, added):
                 rows.append((*(sum(s[1] == k for s in strict) for k in range(4)), _listed(strict), _listed(strict + extra)))
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
