@@ -194,6 +194,19 @@ def test_proposed_personal_data(text, want):
     assert want <= {(personal_data.KINDS[kind], text[a:b]) for a, kind, b in found}
 
 
+def test_rare_kinds_of_personal_data_are_learnt(spark):
+    # Made-up card numbers, in one of 100 texts; the others hold order numbers.
+    rng = random.Random(4)
+    number = lambda: "".join(rng.choice("0123456789") for _ in range(15))
+    card = lambda n: next(n + d for d in "0123456789" if personal_data.luhn(n + d))
+    rows = [(i, f"paid with card {card(number())} today" if i % 100 == 0 else f"order {number()[:4]}/{number()[:4]}/{number()[:4]} sent")
+            for i in range(2000)]
+    model = personal_data.fit_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), documents=100)
+    new = "/".join(re.findall("....", card(number())))
+    test = spark.createDataFrame([(1, f"paid with card {new} today")], "doc_id long, text string")
+    assert collected(personal_data.find_personal_data(test, model), "spans") == {1: ("card:15:34",)}
+
+
 def test_classifiers_learn_and_score_odd_texts(spark, docs, rows):
     rng = random.Random(5)
     prose = lambda n: " ".join(rng.choice(["sun", "tree", "river", "stone", "cloud", "bird"]) + rng.choice("abcdef") for _ in range(n))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.boosting import BoostedTrees
+from viewtally.plans.store import cut
 from viewtally.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -194,39 +196,61 @@ class SpanModel:
 
 
 def fit_spans(docs: DataFrame, documents: int = 4000, rows: int = 40_000, precision: float = 0.99) -> SpanModel:
-    """Fit on the proposals of at most ``documents`` documents, chosen by a hash of ``doc_id``.
+    """Fit on the proposals of at most ``documents`` different texts, chosen by hash.
 
+    A fifth of them is drawn for each kind from all texts with strict finds of it,
+    and a fifth from those without any, so that rare kinds are learnt too. At most
+    ``rows`` proposals count, with equal room for each kind and class.
     Without examples of both classes nothing is added to the strict finds.
     """
 
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(mark, kind) for mark, text in zip(*(c.to_pylist() for c in batch.columns))
+                     for kind in {s[1] for s in strict_spans(text)} or {len(KINDS)}]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int32())], ["mark", "kind"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [e for n, text in enumerate(batch.column(0).to_pylist()) for e in examples(text or "", n)]
+            found = [e for mark, text in zip(*(c.to_pylist() for c in batch.columns)) for e in examples(text, mark)]
             x, y = [e[0] for e in found], [e[1] for e in found]
             yield pa.RecordBatch.from_arrays([pa.array([[float(v) for v in r] for r in x], pa.list_(pa.float64())),
                                               pa.array(y, pa.int32())], ["x", "y"])
 
-    ids = docs.select(F.col("doc_id").alias("picked")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.join(F.broadcast(ids), docs["doc_id"] == F.col("picked"), "left_semi").select("text")
-    found = sample.mapInArrow(run, "x array<double>, y int").limit(rows).toArrow()
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("mark"), F.col("text").cast("string"))
+    kinds = cut(texts.mapInArrow(held, "mark long, kind int").distinct(), "kinds-held")
+    drawn = [kinds.where(F.col("kind") == k).select(F.col("mark").alias("picked")).orderBy("picked").limit(documents // 5)
+             for k in range(len(KINDS) + 1)]
+    picked = reduce(DataFrame.unionByName, drawn).distinct()
+    sample = texts.join(F.broadcast(picked), F.col("mark") == F.col("picked"), "left_semi").dropDuplicates(["mark"])
+    proposed = cut(sample.mapInArrow(run, "x array<double>, y int"), "examples")
+    found = reduce(DataFrame.unionByName, [
+        proposed.where((F.col("x")[0] == k) & (F.col("y") == label)).orderBy(F.xxhash64("x"), "x").limit(rows // 8)
+        for k in range(len(KINDS)) for label in (0, 1)]).toArrow()
     y = found["y"].to_numpy().astype(float)
     if len(set(y.tolist())) < 2:
         return SpanModel(None, {})
     x = np.array(found["x"].to_pylist())
     order = np.lexsort((y, *x.T))  # the same whatever order the rows came in
     x, y = x[order], y[order]
-    kept = np.arange(len(y)) % 4 == 0
+    kept = np.zeros(len(y), bool)
+    for kind in range(len(KINDS)):
+        for label in (0, 1):
+            kept[np.flatnonzero((x[:, 0] == kind) & (y == label))[1::4]] = True
     trees = BoostedTrees().fit(x[~kept], y[~kept])
     p, cuts = trees.predict(x[kept]), {}
-    for kind in range(4):
+    for kind in range(len(KINDS)):
         own = np.flatnonzero(x[kept][:, 0] == kind)
         own = own[np.argsort(-p[own], kind="stable")]
         good = np.cumsum(y[kept][own]) / np.arange(1, len(own) + 1)
         # The lowest cut that still has this precision, counting equal probabilities together.
         last = np.append(p[own][1:] != p[own][:-1], True)[: len(own)]
         passing = np.flatnonzero((good >= precision) & last)
-        if len(passing):
-            cuts[kind] = max(0.9, float(p[own][passing[-1]]))
+        # Without such a cut, only what is likelier than all known mistakes is added.
+        wrong = p[own][y[kept][own] == 0]
+        lowest = p[own][passing[-1]] if len(passing) else np.nextafter(wrong.max(initial=0), 1)
+        cuts[kind] = max(0.9, float(lowest))
     return SpanModel(trees, cuts)
 
 
