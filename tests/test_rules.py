@@ -160,3 +160,10 @@ def test_entity_decoding(spark):
     long = spark.createDataFrame([("x" * 53,), ("y" * 52,)], "t string")
     cut = [r.s for r in long.select(short_title(F.col("t")).alias("s")).collect()]
     assert cut == ["x" * 49 + "…", "y" * 52]
+
+
+def test_numeric_entities_may_have_leading_zeros(spark):
+    from viewtally.functions.text import decode_entities
+
+    df = spark.createDataFrame([("it&#000000039;s &#x0000000000000000000026; &#00000000000000000000000000065;b",)], "t string")
+    assert df.select(decode_entities(F.col("t"))).first()[0] == "it's & Ab"

@@ -31,8 +31,8 @@ def _codepoint_char(n: Column) -> Column:
 
 def _decode_piece(p: Column) -> Column:
     """Decode the entity at the start of a piece that followed an '&'."""
-    dec = F.regexp_extract(p, r"^#([0-9]{1,7});", 1)
-    hexd = F.regexp_extract(p, r"^#[xX]([0-9A-Fa-f]{1,6});", 1)
+    dec = F.regexp_extract(p, r"^#(0*[0-9]{1,7});", 1)
+    hexd = F.regexp_extract(p, r"^#[xX](0*[0-9A-Fa-f]{1,6});", 1)
     name = F.regexp_extract(p, r"^([A-Za-z][A-Za-z0-9]*);", 1)
     dec_ch = _codepoint_char(dec.cast("long"))
     hex_ch = _codepoint_char(F.conv(hexd, 16, 10).cast("long"))
