@@ -60,7 +60,9 @@ class BatchTokenizer:
         letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
         mark = MARK[data]
         cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & LETTER[data[1:]])) + 1
-        return np.union1d(starts, cuts), np.union1d(ends, cuts)
+        marks = np.zeros((2, len(data) + 1), bool)
+        marks[0, starts] = marks[1, ends] = marks[:, cuts] = True
+        return np.flatnonzero(marks[0]), np.flatnonzero(marks[1])
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and where each text's ids start."""
