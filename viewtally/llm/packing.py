@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,11 @@ class BatchTokenizer:
         starts, ends = self._pieces(data, offsets)
         # Special tokens match exactly, so texts that may hold them keep their case.
         codes = self.exact if b"<|" in data.tobytes() else self.lower
-        pieces, at, back = np.unique(self.ranges(codes[data], starts, ends), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(pieces, self.known, assume_unique=True))
+        back, pieces = pd.factorize(self.ranges(codes[data], starts, ends))
+        at = np.empty(len(pieces), np.int64)
+        at[back[::-1]] = np.arange(len(back) - 1, -1, -1)
+        entry = np.searchsorted(self.known, pieces)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[entry] != pieces) if len(self.known) else np.arange(len(pieces))
         if len(new):
             if len(self.known) > self.remember:
                 self._forget()
@@ -86,7 +90,8 @@ class BatchTokenizer:
             order = np.argsort(known, kind="stable")
             self.known = known[order]
             self.start, self.size = np.append(self.start, start)[order], np.append(self.size, size)[order]
-        entry = np.searchsorted(self.known, pieces)[back]
+            entry = np.searchsorted(self.known, pieces)
+        entry = entry[back]
         size = self.size[entry]
         ends_at = np.append(0, np.cumsum(size))
         return self.ids[spread(self.start[entry], size)], ends_at[np.searchsorted(starts, offsets)]

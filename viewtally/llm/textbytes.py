@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 SPACE = b" \t\n\x0b\x0c\r"
 
 IS_WORD = np.ones(256, bool)
