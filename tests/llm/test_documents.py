@@ -232,3 +232,37 @@ def test_empty_tables(spark):
     assert packing.pack(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
     assert personal_data.find_personal_data(empty, personal_data.fit_spans(empty)).count() == 0
     assert embedding_dedup.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_a_source_without_words_does_not_stop_the_mix(spark):
+    rows = [(1, "three words here", "a"), (2, "two words", "b"), (3, None, "empty"), (4, " ", "empty")]
+    found = {r.doc_id: (r.size, r.target) for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).select(
+        "row.doc_id", "size", "target").collect()}
+    assert set(found) == {1, 2, 3, 4} and found[3] == found[4] == (0, 0)
+    assert mixing.mix_sources(spark.createDataFrame(rows[2:], "doc_id long, text string, source string")).count() == 2
+
+
+def test_rows_without_an_id_lose_their_repeated_passages_too(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, "first " + passage), (None, passage + " second"), (3, "third"), (None, None)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in found) == [(0, 0, ""), (0, 40, "first"), (0, 40, "second"), (3, 0, "third")]
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.link_embeddings(vectors).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), None: (0, None)}
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(400)]
+    sentence = lambda: " ".join(rng.choice(vocabulary) for _ in range(8)) + "."
+    # An invented slur marks toxic texts; some clean texts share words with them by chance.
+    rows = [(" ".join([sentence() for _ in range(6)] + ["you zorgblat go away."] * (i % 2)), i % 2, "clash") for i in range(600)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int, doc_id string"))
+    long = " ".join(sentence() for _ in range(20_000))
+    test = spark.createDataFrame([(1, long), (2, long + " you zorgblat go away.")], "doc_id long, text string")
+    found = collected(toxicity.score_toxicity(test, model), "score")
+    assert found[1][0] < 0.7 <= found[2][0]

@@ -91,12 +91,12 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
     Links are pairs with a cosine of at least ``threshold`` in double precision;
     a pair right at the threshold is found with probability ``recall``, closer
     ones more surely. Null, empty and zero vectors, and vectors with null or
-    non-finite components, link with nothing, nor do vectors of different
-    lengths. ``component_id`` is the smallest id reachable by links. Code length
+    non-finite components or a null id, link with nothing, nor do vectors of
+    different lengths. ``component_id`` is the smallest id reachable by links. Code length
     follows the logarithm of the number of vectors. Other columns are ignored.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usable = F.exists("embedding", lambda v: v != 0) & F.forall(
+    usable = F.col("vec_id").isNotNull() & F.exists("embedding", lambda v: v != 0) & F.forall(
         "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     good = vectors.where(usable).withColumn("dimension", F.size("embedding"))
     bits = max(8, math.ceil(math.log2(max(1, vectors.count()) / 512)))

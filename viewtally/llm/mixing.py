@@ -64,7 +64,8 @@ def source_tilts(sizes: DataFrame, sources: DataFrame, limit: float, tolerance:
     least = counts.groupBy("of").agg(F.min("size").alias("least"))
     state = sources.join(least, F.col("of").eqNullSafe(F.col("source")), "left").drop("of")
     full = F.col("target") >= F.col("most") * (1 - 1e-9)
-    share = F.log(F.greatest(F.col("target"), F.lit(1e-9)) / F.col("source_size"))
+    # A source without words has no tilt to find: its share is null, and it is done.
+    share = F.log(F.try_divide(F.greatest(F.col("target"), F.lit(1e-9)), F.col("source_size")))
     state = state.withColumn("done", F.coalesce(full | F.col("least").isNull(), F.lit(True))).withColumns({
         # The smallest document bounds the tilt from both sides.
         "low": F.least(F.lit(0.0), share / F.col("least")),

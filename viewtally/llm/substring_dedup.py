@@ -157,7 +157,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     per row, the kept words joined by single spaces. Null and empty texts have
     no words; repeated rows are copies of each other; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Rows without an id are told apart by their texts.
+    given = docs.select(F.col("doc_id").cast("long").alias("given_id"), F.col("text").cast("string"))
+    given = given.withColumn("doc_id", F.coalesce("given_id", F.xxhash64("text")))
+    docs = given.select("doc_id", "text")
     rows = _seed_rows(docs, length)
     again = rows.groupBy("anchor").agg(F.sum("times").alias("total")).where("total > 1").select("anchor")
     rows = cut(rows.join(again, "anchor", "left_semi"), "seeds")
@@ -171,8 +174,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     twice = windows.groupBy("w1", "w2").count().where("count > 1").select("w1", "w2")
     single = windows.join(twice, ["w1", "w2"], "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("windows"))
     marks = settled.join(single, "doc_id", "full_outer")
-    return docs.join(marks, "doc_id", "left").select(
-        "doc_id", _remover(length)("text", "groups", "windows").alias("new")).select("doc_id", "new.*")
+    return given.join(marks, "doc_id", "left").select(
+        F.col("given_id").alias("doc_id"), _remover(length)("text", "groups", "windows").alias("new")).select("doc_id", "new.*")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

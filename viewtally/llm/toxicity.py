@@ -49,25 +49,36 @@ class SentenceFeatures:
 class ToxicityModel:
     """Weights of sentence features, fitted to document labels."""
 
-    def __init__(self, weights: np.ndarray, bias: float, shift: float = 0.0) -> None:
-        self.weights, self.bias, self.shift = weights, bias, shift
+    def __init__(self, weights: np.ndarray, bias: float, shift: float = 0.0, floor: float = 0.0) -> None:
+        self.weights, self.bias, self.shift, self.floor = weights, bias, shift, floor
 
     def sentences(self, ids: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
         return training.sigmoid(np.bincount(sentence, self.weights[ids], n) + self.bias)
 
     def documents(self, p: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Noisy-or over each document's sentences, with the cut moved to 0.7."""
-        clean = np.append(0, np.cumsum(np.log1p(-np.minimum(p, 1 - 1e-9))))
-        score = -np.expm1(clean[first[1:]] - clean[first[:-1]])
-        return training.sigmoid(training.logit(score) + self.shift)
+        """Noisy-or over each document's sentences, with the cut moved to 0.7.
 
+        Sentences below ``floor`` do not add up, so length alone makes no text
+        toxic; where there are no others, the worst of them is the score.
+        """
+        document = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        return training.sigmoid(training.logit(self.noisy_or(p, document, len(first) - 1)) + self.shift)
 
-def fit_toxicity(sample: DataFrame, steps: int = 120, evidence: float = 3.0) -> ToxicityModel:
+    def noisy_or(self, p: np.ndarray, document: np.ndarray, n: int) -> np.ndarray:
+        worst = np.zeros(n)
+        np.maximum.at(worst, document, p)
+        likely = np.where(p >= self.floor, np.minimum(p, 1 - 1e-9), 0.0)
+        return np.maximum(worst, -np.expm1(np.bincount(document, np.log1p(-likely), n)))
+
+
+def fit_toxicity(sample: DataFrame, steps: int = 120, evidence: float = 3.0, joined: tuple[int, ...] = (30, 500)) -> ToxicityModel:
     """Fit on a bounded sample with ``text`` and ``label``.
 
     A feature takes part when it occurs in more toxic documents than clean ones
     would explain, by ``evidence`` standard deviations; this keeps the many rare
-    words from being learnt by heart. Without documents of both labels every score is low.
+    words from being learnt by heart. Clean documents serve again joined together,
+    as many at a time as ``joined`` says: a long text is no more toxic than its
+    parts. Without documents of both labels every score is low.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +102,24 @@ def fit_toxicity(sample: DataFrame, steps: int = 120, evidence: float = 3.0) ->
         counts[label, np.unique(own)] += 1
     ratio = (y == 1).sum() / (y == 0).sum()
     telling = counts[1] - ratio * counts[0] >= evidence * np.sqrt(counts[1] + ratio**2 * counts[0] + 0.5)
-    parts, document, base = [], [], 0
+    parts, document, starts, base = [], [], [], 0
     for i, (own, s) in enumerate(zip(ids, rows["sentence"])):
         s = np.frombuffer(s.as_py(), np.int32)
         parts.append((own[telling[own]], (s + base)[telling[own]]))
+        starts.append(base)
         n = int(s[-1]) + 1 if len(s) else 1
         document.append(np.full(n, i))
         base += n
+    clean = np.flatnonzero(y == 0)
+    for size in joined:
+        for at in range(0, len(clean), size):
+            for i in clean[at : at + size]:
+                own, first = parts[i], document[i]
+                start = int(starts[i])
+                parts.append((own[0], own[1] - start + base))
+                document.append(np.full(len(first), len(y)))
+                base += len(first)
+            y = np.append(y, 0.0)
     ids, sentence = (np.concatenate(p) for p in zip(*parts))
     document = np.concatenate(document)
     model = ToxicityModel(np.zeros(1 << BITS), -4.0)
@@ -117,7 +139,11 @@ def fit_toxicity(sample: DataFrame, steps: int = 120, evidence: float = 3.0) ->
 
     training.adam(params, gradients, steps, 0.1)
     model.bias = float(params[1][0])
-    model.shift = training.best_shift(score()[1], y, scale, 0.7)
+    # Half of what the worst sentence has in most toxic documents.
+    p, worst = model.sentences(ids, sentence, base), np.zeros(len(y))
+    np.maximum.at(worst, document, p)
+    model.floor = float(np.quantile(worst[y == 1], 0.2)) / 2
+    model.shift = training.best_shift(model.noisy_or(p, document, len(y)), y, scale, 0.7)
     model.weights = model.weights.astype(np.float32)
     return model
 

@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, folds: int,
     picks = [known.where(F.col("label") == y).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class)
              for y in (0, 1)]
     chosen = F.broadcast(picks[0].unionByName(picks[1]))
-    return docs.join(chosen, docs["doc_id"] == chosen["labelled_id"]).select(docs["doc_id"], docs["text"], "label")
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
 
 
 def adam(params: list[np.ndarray], gradients: Callable[[], list[np.ndarray]], steps: int, rate: float) -> None:
