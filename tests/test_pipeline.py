@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+pytest.importorskip("viewtally.llm")
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, source string"
