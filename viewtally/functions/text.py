@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named entities of HTML 4 (from the standard library) plus '&apos;'.
-_NAMED = {**{k: chr(v) for k, v in name2codepoint.items()}, "apos": "'"}
+# Named entities of HTML 5, from the standard library.
+_NAMED = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _sql_string(v: str) -> str:

@@ -45,7 +45,7 @@ def _dedup_fn(window_us: int):
     def fold(batches):
         last_id = None
         last_key = None
-        last_kept = NEG
+        last_kept = last_t = since = NEG
         for rb in batches:
             n = rb.num_rows
             if n == 0:
@@ -57,6 +57,7 @@ def _dedup_fn(window_us: int):
             sg = rb.column("seg").to_pylist()
             keep = np.ones(n, dtype=bool)
             first = np.ones(n, dtype=bool)
+            begun = t.copy()
             for i in range(n):
                 h = hid[i]
                 if h == last_id:        # redelivered copy: same row again
@@ -68,13 +69,16 @@ def _dedup_fn(window_us: int):
                     continue
                 key = (c, p, sg[i])
                 ti = t[i]
+                if key != last_key or ti - last_t > window_us:
+                    since = ti
+                last_t, begun[i] = ti, since
                 if key != last_key:
                     last_key, last_kept = key, ti
                 elif ti - last_kept > window_us:
                     last_kept = ti
                 else:
                     keep[i] = False
-            out = rb.append_column("kept", pa.array(keep))
+            out = rb.append_column("kept", pa.array(keep)).append_column("viewing_since_us", pa.array(begun))
             yield out.filter(pa.array(first))
     return fold
 
@@ -82,6 +86,9 @@ def _dedup_fn(window_us: int):
 def dedup_views(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per distinct hit_id, with ``kept`` from the 24-hour repeat-view rule.
 
+    ``viewing_since_us`` tells when the browser's views of the post began without
+    a pause longer than that; nothing earlier can change what comes after.
+
     ``hits`` may hold redelivered copies (whole-row equal); they land next to
     each other after the sort and are dropped by the fold, which saves a
     separate shuffle on hit_id. Rows without a browser or post id are kept
@@ -93,7 +100,7 @@ def dedup_views(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
                               "t_us", "hit_id", window_us, keyed, site.hot_key_rows)
     pkey = F.when(keyed, F.hash("client_id", "post_id", "seg")).otherwise(F.hash("hit_id"))
     prepared = segmented.repartition(pkey).sortWithinPartitions("client_id", "post_id", "seg", "t_us", "hit_id")
-    schema = _out_schema(prepared, T.StructField("kept", T.BooleanType()))
+    schema = _out_schema(prepared, T.StructField("kept", T.BooleanType()), T.StructField("viewing_since_us", T.LongType()))
     return prepared.mapInArrow(_dedup_fn(window_us), schema).drop("t_us", "seg")
 
 
@@ -161,7 +168,7 @@ class _ThrottleStep:
             s.b2, s.c2 = NEG, 0
 
 
-def _throttle_fn(cfg: Throttle):
+def _throttle_fn(cfg: Throttle, reset_us: int):
     step = _ThrottleStep(cfg)
 
     def fold(batches):
@@ -171,6 +178,7 @@ def _throttle_fn(cfg: Throttle):
         key = None
         state = None
         gi = 0
+        hit_key, last_t, since = None, NEG, NEG
         for rb in batches:
             n = rb.num_rows
             if n == 0:
@@ -183,6 +191,7 @@ def _throttle_fn(cfg: Throttle):
             rid = rb.column("row_id").to_numpy(zero_copy_only=False)
             tier = rb.column("tier").to_pylist()
             accepted = np.ones(n, dtype=bool)
+            begun = t.copy()
             events: list[tuple[str, int, int, int]] = []
             for i in range(n):
                 g = sk[i]
@@ -197,6 +206,10 @@ def _throttle_fn(cfg: Throttle):
                     g_tiers = [x[1] for x in ordered]
                 k = keys[i]
                 ti = int(t[i])
+                if kind[i] == KIND_HIT:
+                    if (k, segs[i]) != hit_key or ti - last_t > reset_us:
+                        since = ti
+                    hit_key, last_t, begun[i] = (k, segs[i]), ti, since
                 if (k, segs[i]) != key:
                     # Commands up to a segment's first row find no state to clear.
                     key, state = (k, segs[i]), _AddrState()
@@ -213,7 +226,8 @@ def _throttle_fn(cfg: Throttle):
                     events.append((k, tr, at, exp))
             keep = (kind == KIND_HIT) & (sk != ROW_GLOBAL)
             out = (rb.append_column("accepted", pa.array(accepted))
-                   .append_column("expires_us", pa.nulls(n, pa.int64())))
+                   .append_column("expires_us", pa.nulls(n, pa.int64()))
+                   .append_column("busy_since_us", pa.array(begun)))
             yield out.filter(pa.array(keep))
             if events:
                 yield _event_batch(events, out.schema)
@@ -235,6 +249,11 @@ def _event_batch(events, arrow_schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
+def reset_us(cfg: Throttle) -> int:
+    """The pause after which nothing of an address's state is left."""
+    return int(round(max(cfg.window_s, cfg.ban_window_s, cfg.block_s, cfg.ban_s) * US))
+
+
 def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE,
              decide: Column | None = None) -> DataFrame:
     """Run the throttle and ban over ``hits`` in (ts, hit_id) order per ip_hash.
@@ -246,16 +265,17 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
     columns. ``unblocks`` rows (unblock_id, ts, ip_hash, tier) clear a tier's
     block and count; a NULL ip_hash clears every address. The result has
     every input hit once, with ``accepted``, plus one row per block or ban
-    start (kind = 2) carrying ip_hash, tier, t_us and expires_us.
+    start (kind = 2) carrying ip_hash, tier, t_us and expires_us. ``busy_since_us``
+    tells when the address's requests began without a pause that clears its state.
     """
     n = _shuffle_partitions(hits) * 4
     cols = hits.columns
     flag = F.lit(True) if decide is None else F.coalesce(decide, F.lit(False))
     cfg = site.throttle
-    reset_us = int(round(max(cfg.window_s, cfg.ban_window_s, cfg.block_s, cfg.ban_s) * US))
+    reset = reset_us(cfg)
     marked = with_segments(
         hits.withColumn("_decide", flag).withColumn("t_us", F.unix_micros("ts")),
-        ["ip_hash"], "t_us", "hit_id", reset_us, F.col("_decide"), site.hot_key_rows)
+        ["ip_hash"], "t_us", "hit_id", reset, F.col("_decide"), site.hot_key_rows)
     rows = marked.select(
         *cols,
         F.when(F.col("_decide"), F.lit(ROW_KEYED)).otherwise(F.lit(ROW_PASS)).alias("sk"),
@@ -294,8 +314,8 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
         .sortWithinPartitions("sk", "ip_hash", "seg", "t_us", "kind", "row_id")
     )
     schema = _out_schema(prepared, T.StructField("accepted", T.BooleanType()),
-                         T.StructField("expires_us", T.LongType()))
-    return prepared.mapInArrow(_throttle_fn(site.throttle), schema)
+                         T.StructField("expires_us", T.LongType()), T.StructField("busy_since_us", T.LongType()))
+    return prepared.mapInArrow(_throttle_fn(site.throttle, reset), schema)
 
 
 def split_throttle_output(out: DataFrame) -> tuple[DataFrame, DataFrame]:

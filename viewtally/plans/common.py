@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.timecols import end_of, lit_date, lit_ts, start_of
+from viewtally.functions.timecols import end_of, lit_date, lit_ts, start_of, utc_date
 
 # Report parameters the dashboards use unless a caller passes others.
 TODAY = dt.date(2026, 6, 30)
@@ -17,8 +17,11 @@ PERIOD_FROM, PERIOD_TO = dt.date(2026, 6, 1), dt.date(2026, 6, 30)
 
 
 def hours_between(df: DataFrame, start, end, col: str = "hour") -> DataFrame:
-    """Rows whose bucket start lies in [start, end], both instants inclusive."""
-    return df.where(F.col(col).between(lit_ts(start), lit_ts(end)))
+    """Rows whose bucket start lies in [start, end], both instants inclusive. Files of other dates are not read."""
+    found = df.where(F.col(col).between(lit_ts(start), lit_ts(end)))
+    if col == "hour" and "date" in df.columns:
+        found = found.where(F.col("date").between(utc_date(lit_ts(start)), utc_date(lit_ts(end))))
+    return found
 
 
 def in_days(df: DataFrame, first_day, last_day, col: str = "hour") -> DataFrame:

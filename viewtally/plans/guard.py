@@ -68,7 +68,8 @@ def flag_trusted_proxy(spark: SparkSession, source_dir: str, site: Site = DEFAUL
 
 def resolve_client_ip(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The client address of each request; '' when the chosen one is invalid."""
-    return _verdicts(spark, source_dir, site).select("hit_id", "client_ip")
+    hits = hit_source.read_hit_log(spark, source_dir).dropDuplicates(["hit_id"])
+    return addresses.with_client_ip(hits, site).select("hit_id", "client_ip")
 
 
 def hash_visitors(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -78,18 +79,19 @@ def hash_visitors(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SIT
 
 def geolocate_ips(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Country of every distinct client address through the validated ranges."""
-    r = ingested(spark, source_dir, site)
-    return geo.geolocate(r.verdicts, r.ranges, "client_ip", "client_bytes")
+    hits = addresses.with_addresses(hit_source.read_hit_log(spark, source_dir), site)
+    found = hits.groupBy("ip_hash").agg(F.first("client_ip").alias("client_ip"), F.first("client_bytes").alias("client_bytes"))
+    return geo.geolocate(found, ingested(spark, source_dir, site).ranges, "client_ip", "client_bytes")
 
 
 def resolve_country(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Country of each request: trusted CDN header, else address lookup; unknown is ZZ."""
-    r = ingested(spark, source_dir, site)
-    v = r.verdicts.select("hit_id", "client_ip", "client_bytes", "hdr_country")
-    lookups = v.where((F.col("hdr_country") == "") & (F.col("client_ip") != ""))
-    found = geo.geolocate(lookups, r.ranges, "client_ip", "client_bytes").withColumnRenamed("country_code", "_found")
-    code = F.when(F.col("hdr_country") != "", F.col("hdr_country")).otherwise(F.coalesce("_found", F.lit("")))
-    return v.join(found, "client_ip", "left").select("hit_id", addresses.final_country(code).alias("country_code"))
+    return _verdicts(spark, source_dir, site).select("hit_id", "country_code")
+
+
+def ingest_verdicts(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Why each request was rejected, throttling included; NULL for those that count."""
+    return _verdicts(spark, source_dir, site).select("hit_id", "ts", "post_id", "reject_reason")
 
 
 def load_ip_ranges(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,12 +162,12 @@ def active_blocks(spark: SparkSession, source_dir: str, at=NOW, site: Site = DEF
 
 def rollup_referrers(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Hourly admitted views per post and referrer URL."""
-    return ingested(spark, source_dir, site).referrers
+    return ingested(spark, source_dir, site).referrers.drop("date")
 
 
 def rollup_geo(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Hourly admitted views per post and country."""
-    return ingested(spark, source_dir, site).geo
+    return ingested(spark, source_dir, site).geo.drop("date")
 
 
 def rollup_visitors(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

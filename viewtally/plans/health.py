@@ -207,7 +207,8 @@ def health_hot_of(views: DataFrame, today=TODAY, now=NOW) -> DataFrame:
     stats = hot_by_window(views, windows)
     spine = spark.createDataFrame([(k,) for k in HEALTH_DAYS], "days int")
     cur = stats.select(F.regexp_extract("w", r"^c(\d+)$", 1).try_cast("int").alias("days"),
-                       F.col("hot_count").alias("cc"), F.col("hot_pct").alias("cp"), F.col("total").alias("ct")) \
+                       F.col("hot_count").alias("cc"), F.col("hot_pct").alias("cp"), F.col("total").alias("ct"),
+                       F.col("posts_with_views").alias("posts")) \
         .where(F.col("days").isNotNull())
     pri = stats.select(F.regexp_extract("w", r"^p(\d+)$", 1).try_cast("int").alias("days"),
                        F.col("hot_count").alias("pc"), F.col("total").alias("pt")).where(F.col("days").isNotNull())
@@ -216,12 +217,12 @@ def health_hot_of(views: DataFrame, today=TODAY, now=NOW) -> DataFrame:
     enough = F.col("history") >= F.col("days") * 2
     cc = F.when(enough, F.coalesce("cc", F.lit(0))).otherwise(F.lit(0)).cast("long")
     cp = F.when(enough, F.coalesce("cp", F.lit(0.0))).otherwise(F.lit(0.0)).cast("double")
-    ct = F.when(enough, F.coalesce("ct", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    posts = F.when(enough, F.coalesce("posts", F.lit(0))).otherwise(F.lit(0)).cast("long")
     pc = F.when(enough, F.coalesce("pc", F.lit(0))).otherwise(F.lit(0)).cast("long")
     ok = enough & (F.coalesce("ct", F.lit(0)) > 0) & (F.coalesce("pt", F.lit(0)) > 0) & (pc > 0)
     pct = F.when(ok, pct_change(cc, pc, 1))
     return j.select(
-        F.col("days").cast("int"), cc.alias("current_count"), cp.alias("current_pct"), ct.alias("current_total"),
+        F.col("days").cast("int"), cc.alias("current_count"), cp.alias("current_pct"), posts.alias("current_total"),
         pc.alias("previous_count"), pct.alias("pct"), F.when(pct.isNotNull(), _colour(pct)).alias("colour"),
     ).orderBy("days")
 

@@ -20,16 +20,20 @@ report reads the stored rollups instead of re-running the folds.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import threading
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import DEFAULT_SITE, Site
+from viewtally.functions.timecols import lit_ts, to_instant, utc_date
 from viewtally.operators import addresses, admission, folds, geo, rollups
 from viewtally.plans import store
+from viewtally.plans.site_tables import SiteTables
 from viewtally.sources import schemas
 from viewtally.sources.hits import REPEATED_MEMBERS, parse_body, read_hit_log, with_clean_fields
 from viewtally.sources.ip_ranges import validate_ranges
@@ -41,6 +45,8 @@ HIT_COLUMNS = [
     "hdr_country",
 ]
 
+REQUEST_COLUMNS = ["hit_id", "ts", "date", "post_id", "client_id", "is_admin", "trusted", "hdr_country", "referrer", "session_id",
+                   "ip_hash", "visitor_hash", "country_code", "own_reason"]
 
 # Raw request fields the rules read; user_agent and logged_at are not needed.
 RAW_COLUMNS = [
@@ -55,16 +61,6 @@ def prepare_hits(hits_raw: DataFrame, site: Site = DEFAULT_SITE, keep: tuple[str
     return addresses.with_addresses(parsed, site).select(*HIT_COLUMNS, *keep)
 
 
-def gate_hits(hits_raw: DataFrame, posts: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One row per distinct hit with ``kept`` and its gate ``reject_reason``.
-
-    Parsing runs after the dedup shuffle, so it is spread over the shuffle's
-    partitions whatever the layout of the input files.
-    """
-    deduped = folds.dedup_views(hits_raw.select(*RAW_COLUMNS), site)
-    return admission.admit(prepare_hits(deduped, site, keep=("kept",)), posts, site)
-
-
 def throttle_gated(gated: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE) -> DataFrame:
     """Fold output over gated hits: one verdict row per hit plus block/ban event rows.
 
@@ -78,19 +74,6 @@ def throttle_gated(gated: DataFrame, unblocks: DataFrame | None, site: Site = DE
     return folds.throttle(gated, unblocks, site, decide=needs_fold)
 
 
-def judge_hits(hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None,
-               site: Site = DEFAULT_SITE) -> DataFrame:
-    """Gates and throttle in one plan (for small inputs; the job stores the gated hits)."""
-    return throttle_gated(gate_hits(hits_raw, posts, site), unblocks, site)
-
-
-def verdict_table(fold_out: DataFrame) -> DataFrame:
-    """One row per distinct hit: ``gate_reason`` from dedup and the gates,
-    ``reject_reason`` adding 'throttled', and ``admitted``."""
-    verdicts, _ = folds.split_throttle_output(fold_out)
-    return finish_verdicts(verdicts)
-
-
 def finish_verdicts(verdicts: DataFrame) -> DataFrame:
     """Name the final reason of throttle verdict rows (reject_reason, accepted)."""
     reason = F.coalesce(F.col("reject_reason"), F.when(~F.col("accepted"), F.lit("throttled")))
@@ -113,12 +96,11 @@ def with_country(admitted: DataFrame, ranges: DataFrame, site: Site = DEFAULT_SI
 
 @dataclass(frozen=True)
 class Rollups:
-    """Tables written by one ingest run (all lazily read back from the store)."""
+    """One version of a site's stored tables, lazily read."""
 
-    path: str
+    tables: SiteTables
     verdicts: DataFrame
     block_events: DataFrame
-    admitted: DataFrame
     views: DataFrame
     referrers: DataFrame
     geo: DataFrame
@@ -127,79 +109,168 @@ class Rollups:
     counters: DataFrame
     ranges: DataFrame
 
+    @property
+    def path(self) -> str:
+        return self.tables.root
+
+
+INGEST_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Many days with little data each are still written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    **REPEATED_MEMBERS,
+}
+
+
+def countries(hits_raw: DataFrame, ranges: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``hashed, found``: the country of every address by its hash, so that no address has to be stored."""
+    found = addresses.with_addresses(hits_raw, site).groupBy("ip_hash").agg(
+        F.first("client_ip").alias("client_ip"), F.first("client_bytes").alias("client_bytes"))
+    return geo.geolocate(found, ranges, "client_ip", "client_bytes").select(
+        addresses.salted_hash(F.col("client_ip"), site.salt).alias("hashed"), F.col("country_code").alias("found"))
+
+
+def new_requests(hits_raw: DataFrame, posts: DataFrame, ranges: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Raw hits as short columns, with their country and what rejects each whatever came before it."""
+    cores = hits_raw.sparkSession.sparkContext.defaultParallelism
+    if hits_raw.rdd.getNumPartitions() < cores:
+        hits_raw = hits_raw.repartition(cores)
+    raw = hits_raw.select(*RAW_COLUMNS)
+    hits = store.cut(prepare_hits(raw, site).drop("client_ip", "client_bytes"), "requests")
+    code = F.col("hdr_country") if site.geo_mode in ("auto", "cdn") else F.lit("")
+    if site.geo_mode in ("auto", "database"):
+        known = store.cut(countries(raw, ranges, site), "countries")
+        hits = hits.join(known, F.col("ip_hash") == F.col("hashed"), "left")
+        code = F.when(code != "", code).otherwise(F.coalesce("found", F.lit("")))
+    hits = hits.withColumn("country_code", addresses.final_country(code)).withColumn("kept", F.lit(True))
+    judged = admission.admit(hits, posts, site).withColumnRenamed("reject_reason", "own_reason")
+    return judged.withColumn("date", utc_date(F.col("ts"))).select(*REQUEST_COLUMNS)
+
+
+def _since(stored: DataFrame, new: DataFrame, keys: list[str], gap_us: int, begun: str) -> DataFrame:
+    """From when on each key of ``new`` must be judged again: ``keys, again_us``.
+
+    That is its first new row or, when stored rows lead up to it without a pause
+    of ``gap_us``, the beginning of their stretch, which is stored with each row.
+    """
+    t = F.unix_micros("ts")
+    first = new.groupBy(*keys).agg(F.min(t).alias("first_us"))
+    before = stored.join(first, keys).where((t < F.col("first_us")) & (t >= F.col("first_us") - gap_us)).groupBy(*keys).agg(
+        F.max_by(begun, t).alias("begun_us"))
+    return store.cut(first.join(before, keys, "left").select(*keys, F.coalesce("begun_us", "first_us").alias("again_us")), "again")
+
 
-INGEST_CONF = {"spark.sql.constraintPropagation.enabled": "false", **REPEATED_MEMBERS}
+def _first_day(rows: DataFrame, us: str, gap_us: int = 0) -> str:
+    day = rows.agg(F.min(utc_date(F.timestamp_micros(F.col(us) - gap_us)))).first()[0]
+    return str(day or dt.date.max)
 
 
-def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE,
-               out_dir: str | None = None) -> Rollups:
-    """Run the whole batch job over ``source_dir`` and write every table to ``out_dir``."""
-    out = out_dir or store.new_store(spark, "ingest")
+def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None, counters: DataFrame,
+             site: Site = DEFAULT_SITE) -> list[str]:
+    """Judge new hits and bring every table up to date; returns the days whose hits changed. Nothing is published yet.
+
+    Hits may arrive in any order and more than once; those that are stored are
+    left out. A late hit can change what later hits of its browser and its address
+    met, so these are judged again from their last long pause on. The tables then
+    equal those of one run over all hits. ``counters`` has the counts from before
+    the log. Only days with changes are written, besides sessions and block events
+    from the first such day on.
+    """
+    new = store.cut(new_requests(hits_raw, posts, tables.read("ip_ranges"), site), "new-hits")
+    first = not tables.days.get("hits")
+    dedup_us, reset_us = int(site.dedup_window_s * 1_000_000), folds.reset_us(site.throttle)
+    if not first:
+        held = [str(r[0]) for r in new.select("date").distinct().collect()]
+        new = store.cut(new.join(tables.read("hits", held).select("hit_id"), "hit_id", "left_anti").select(*REQUEST_COLUMNS), "new-hits")
+        if new.isEmpty():
+            return []
+        start = _first_day(new.select(F.unix_micros("ts").alias("t")), "t", dedup_us)
+        views = _since(tables.read("hits", tables.days_from("hits", start)), new, ["client_id", "post_id"], dedup_us, "viewing_since_us")
+        seen = tables.read("hits", tables.days_from("hits", _first_day(views, "again_us")))
+        again = seen.join(views, ["client_id", "post_id"]).where(F.unix_micros("ts") >= F.col("again_us"))
+        new = new.unionByName(again.select(*REQUEST_COLUMNS))
+    gated = folds.dedup_views(new, site).withColumn("gate_reason", F.when(~F.col("kept"), F.lit("duplicate")).otherwise(F.col("own_reason")))
+    gated = store.cut(gated, "gated")
+    requests = gated
+    events = tables.read("block_events")
+    if not first:
+        counted = (F.col("ip_hash") != "") & ~F.coalesce("is_admin", F.lit(False))
+        start = _first_day(gated.select(F.unix_micros("ts").alias("t")), "t", reset_us)
+        folded = tables.read("hits", tables.days_from("hits", start)).where(F.col("gate_reason").isNull() & counted)
+        blocks = _since(folded, gated.where(counted), ["ip_hash"], reset_us, "busy_since_us")
+        start = _first_day(blocks, "again_us")
+        seen = tables.read("hits", tables.days_from("hits", start)).join(blocks, "ip_hash").where(F.unix_micros("ts") >= F.col("again_us"))
+        others = seen.where(F.col("gate_reason").isNull() & counted).join(gated.select("hit_id"), "hit_id", "left_anti")
+        requests = store.cut(gated.unionByName(others.select(*gated.columns)), "requests")
+        blocks = blocks.withColumnRenamed("ip_hash", "judged")
+        event_days = tables.days_from("block_events", start)
+        events = tables.read("block_events", event_days).join(
+            blocks, (F.col("ip_hash") == F.col("judged")) & (F.unix_micros("at") >= F.col("again_us")), "left_anti")
+    fold_out = store.cut(throttle_gated(requests.withColumnRenamed("gate_reason", "reject_reason"), unblocks, site), "fold")
+    verdicts, started = folds.split_throttle_output(fold_out)
+    verdicts = finish_verdicts(verdicts).select(*schemas.JUDGED_HITS.names)
+    days = [str(r[0]) for r in verdicts.select("date").distinct().collect()]
+    if not first:
+        rest = tables.read("hits", days).join(verdicts.select("hit_id"), "hit_id", "left_anti")
+        verdicts = verdicts.unionByName(rest.select(*verdicts.columns))
+    started = started.withColumn("date", utc_date(F.col("at"))).unionByName(events)
+    tables.write("block_events", started, [] if first else event_days)
+    tables.write("hits", verdicts, days, ("ts",))
+    _roll_up(tables, days, counters, site)
+    return days
+
+
+def _roll_up(tables: SiteTables, days: list[str], counters: DataFrame, site: Site) -> None:
+    """Build the rollups of the given days anew from their hits."""
+    admitted = rollups.with_buckets(tables.read("hits", days).where("admitted"))
+    date = utc_date(F.col("hour")).alias("date")
+    tables.write("views", rollups.rollup_views(admitted).select("*", date), days, ("hour",))
+    tables.write("referrers", rollups.rollup_referrers(admitted).select("*", date), days, ("hour",))
+    tables.write("geo", rollups.rollup_geo(admitted if site.geo_mode != "disabled" else admitted.limit(0)).select("*", date), days, ("hour",))
+    tables.write("visitors", rollups.rollup_visitors(admitted), days)
+    # A session counts on the first day it viewed a post: what began before the first changed day stays.
+    later = tables.days_from("sessions", min(days))
+    earlier = tables.read("sessions", set(tables.days.get("sessions", {})) - set(later))
+    since = rollups.with_buckets(tables.read("hits", tables.days_from("hits", min(days))).where("admitted"))
+    tables.write("sessions", rollups.rollup_sessions(since).join(earlier.select("session_id", "post_id"), ["session_id", "post_id"], "left_anti"), later)
+    tables.write("counters", rollups.lifetime_counters(counters, tables.read("views")))
+
+
+def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE, out_dir: str | None = None,
+               hits: DataFrame | None = None) -> Rollups:
+    """Run the whole batch job over the hits of ``source_dir`` (or ``hits``) and store every table below ``out_dir``."""
+    tables = SiteTables(spark, out_dir or store.new_store(spark, "site"))
     with store.job_conf(spark, **INGEST_CONF):
-        _write_ingest(spark, source_dir, site, out)
-    return open_rollups(spark, out)
-
-
-def _write_ingest(spark: SparkSession, source_dir: str, site: Site, out: str) -> None:
-
-    def p(name: str) -> str:
-        return os.path.join(out, name)
-
-    ranges_tbl, rejected_ranges = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
-    store.write_table(ranges_tbl, p("ip_ranges"))
-    store.write_table(rejected_ranges, p("ip_ranges_rejected"))
-    ranges = spark.read.parquet(p("ip_ranges"))
-
-    posts = read_table(spark, source_dir, "posts")
-    unblocks = read_table(spark, source_dir, "unblocks")
-    store.write_table(gate_hits(read_hit_log(spark, source_dir), posts, site), p("gated"))
-    fold_out = throttle_gated(spark.read.parquet(p("gated")), unblocks, site)
-    store.write_table(fold_out, p("fold"))
-    fold_out = spark.read.parquet(p("fold"))
-
-    store.write_table(verdict_table(fold_out), p("verdicts"))
-    _, events = folds.split_throttle_output(fold_out)
-    store.write_table(events, p("block_events"))
-    verdicts = spark.read.parquet(p("verdicts"))
-
-    admitted = with_country(verdicts.where("admitted"), ranges, site)
-    admitted = rollups.with_buckets(admitted).select(
-        "hit_id", "ts", "hour", "day", "post_id", "referrer", "session_id",
-        "visitor_hash", "ip_hash", "country_code")
-    store.write_table(admitted, p("admitted"), ["ts"])
-    admitted = spark.read.parquet(p("admitted"))
-
-    store.write_table(rollups.rollup_views(admitted), p("views"), ["hour"])
-    store.write_table(rollups.rollup_referrers(admitted), p("referrers"), ["hour"])
-    if site.geo_mode != "disabled":
-        store.write_table(rollups.rollup_geo(admitted), p("geo"), ["hour"])
-    else:
-        store.write_table(spark.createDataFrame([], schemas.GEO), p("geo"))
-    store.write_table(rollups.rollup_visitors(admitted), p("visitors"), ["day"])
-    store.write_table(rollups.rollup_sessions(admitted), p("sessions"), ["day"])
-    views = store.read_stored(spark, p("views"), schemas.VIEWS)
-    store.write_table(rollups.lifetime_counters(read_table(spark, source_dir, "counters"), views),
-                      p("counters"))
-
-
-def open_rollups(spark: SparkSession, out: str) -> Rollups:
-    def p(name: str) -> str:
-        return os.path.join(out, name)
-
-    rd = store.read_stored
-    return Rollups(
-        path=out,
-        verdicts=rd(spark, p("verdicts")),
-        block_events=rd(spark, p("block_events")),
-        admitted=rd(spark, p("admitted")),
-        views=rd(spark, p("views"), schemas.VIEWS),
-        referrers=rd(spark, p("referrers"), schemas.REFERRERS),
-        geo=rd(spark, p("geo"), schemas.GEO),
-        visitors=rd(spark, p("visitors"), schemas.VISITORS),
-        sessions=rd(spark, p("sessions"), schemas.SESSIONS),
-        counters=rd(spark, p("counters"), schemas.COUNTERS),
-        ranges=rd(spark, p("ip_ranges")),
-    )
+        accepted, rejected = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
+        tables.write("ip_ranges", accepted)
+        tables.write("ip_ranges_rejected", rejected)
+        _add(tables, source_dir, site, hits)
+    return open_rollups(tables)
+
+
+def _add(tables: SiteTables, source_dir: str, site: Site, hits: DataFrame | None) -> list[str]:
+    read = lambda name: read_table(tables.spark, source_dir, name)
+    days = add_hits(tables, read_hit_log(tables.spark, source_dir) if hits is None else hits, read("posts"), read("unblocks"), read("counters"), site)
+    if days or not tables.version:
+        tables.publish()
+    return days
+
+
+def refresh_tables(tables: SiteTables, source_dir: str, site: Site = DEFAULT_SITE, hits: DataFrame | None = None) -> DataFrame:
+    """Add the hits that a store lacks and publish; returns ``post_id, hour, old_views, new_views`` where counts changed."""
+    before = tables.fork("before")
+    with store.job_conf(tables.spark, **INGEST_CONF):
+        days = _add(tables, source_dir, site, hits)
+    old, new = (t.read("views", days).groupBy("post_id", "hour").agg(F.sum("views").alias(name))
+                for t, name in ((before, "old_views"), (tables, "new_views")))
+    both = old.join(new, ["post_id", "hour"], "full").fillna(0, ["old_views", "new_views"])
+    return both.where("old_views <> new_views").select("post_id", "hour", "old_views", "new_views")
+
+
+def open_rollups(tables: SiteTables) -> Rollups:
+    names = ("views", "referrers", "geo", "visitors", "sessions", "counters")
+    return Rollups(tables=tables, verdicts=tables.read("hits"), block_events=tables.read("block_events").drop("date"),
+                   ranges=tables.read("ip_ranges"), **{name: tables.read(name) for name in names})
 
 
 _RUNS: dict[tuple, Rollups] = {}
@@ -225,10 +296,32 @@ def use_store(spark: SparkSession, source_dir: str, path: str, site: Site = DEFA
     """Let all reports on ``source_dir`` read the tables that an earlier application's job wrote to ``path``."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), site)
     with _LOCK:
-        _RUNS[key] = open_rollups(spark, path)
+        _RUNS[key] = open_rollups(SiteTables(spark, path))
         return _RUNS[key]
 
 
+@contextmanager
+def reading(spark: SparkSession, source_dir: str, rollups: Rollups, site: Site = DEFAULT_SITE):
+    """Let reports that are built inside the block read other tables of the site."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), site)
+    before = ingested(spark, source_dir, site)
+    with _LOCK:
+        _RUNS[key] = rollups
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _RUNS[key] = before
+
+
 def ingest_hit_log(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Run the batch job and return its views rollup (post_id, hour, views)."""
-    return ingested(spark, source_dir, site).views
+    return ingested(spark, source_dir, site).views.drop("date")
+
+
+def refresh_store(spark: SparkSession, source_dir: str, cut="2026-06-01 00:00:00", site: Site = DEFAULT_SITE) -> DataFrame:
+    """Store the hits logged before ``cut``, add the later ones, and return every hourly count that this changed."""
+    hits = read_hit_log(spark, source_dir)
+    logged = F.col("logged_at") < lit_ts(to_instant(cut))
+    path = run_ingest(spark, source_dir, site, hits=hits.where(logged)).path
+    return refresh_tables(SiteTables(spark, path), source_dir, site, hits.where(~logged))

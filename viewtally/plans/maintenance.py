@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import DEFAULT_SITE, Site
 from viewtally.operators import rollups
-from viewtally.plans import store
-from viewtally.plans.common import TODAY, top_n
-from viewtally.plans.ingest import ingested
+from viewtally.plans import insights, store, traffic
+from viewtally.plans.common import TODAY, one_row, top_n
+from viewtally.plans.ingest import ingested, open_rollups, reading
+from viewtally.plans.site_tables import SiteTables
 from viewtally.sources import schemas
 from viewtally.sources.tables import read_table
 
@@ -109,16 +112,25 @@ def _broken_links(spark: SparkSession, source_dir: str, site: Site) -> DataFrame
     return rollups.rollup_not_found(read_table(spark, source_dir, "not_found_hits"), site.home_url)
 
 
+def stored_broken_links(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The broken-link table of the site's store, filled from the request log where the store has none yet."""
+    tables = ingested(spark, source_dir, site).tables
+    if "not_found" not in tables.days:
+        tables.write("not_found", _broken_links(spark, source_dir, site))
+        tables.publish()
+    return tables.read("not_found")
+
+
 def not_found_totals(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Number of (URL, referrer) pairs and total missing-page hits."""
-    t = _broken_links(spark, source_dir, site)
+    t = stored_broken_links(spark, source_dir, site)
     return t.agg(F.count("*").cast("long").alias("pairs"),
                  F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("hits"))
 
 
 def top_not_found(spark: SparkSession, source_dir: str, limit: int = 50, site: Site = DEFAULT_SITE) -> DataFrame:
     """The fifty most requested missing URLs with their referrers."""
-    t = _broken_links(spark, source_dir, site)
+    t = stored_broken_links(spark, source_dir, site)
     top = top_n(t, [F.desc("hits"), F.desc("last_seen"), F.asc("url"), F.asc("referrer")], limit)
     return top.select(F.col("rank").cast("int"), "url", "referrer", F.col("hits").cast("long"),
                       "first_seen", "last_seen")
@@ -135,30 +147,58 @@ def merge_rollups(spark: SparkSession, source_dir: str, batch_id: str = "hit-log
     return st.compact("v1")
 
 
-def purge_table(rows: DataFrame, day_col: str, today, days: int) -> tuple[DataFrame, DataFrame]:
-    """(rows kept, one-row report of deleted and remaining) for a retention of ``days``."""
-    if days <= 0:
-        keep = F.lit(False)
-    else:
-        cutoff = dt.date.fromisoformat(str(today)[:10]) - dt.timedelta(days=days)
-        keep = F.col(day_col) >= F.lit(cutoff)
-    report = rows.agg(F.count_if(~keep).cast("long").alias("deleted"),
-                      F.count_if(keep).cast("long").alias("remaining"))
-    return rows.where(keep), report
+def purge(tables: SiteTables, name: str, today=TODAY, days: int = 90) -> DataFrame:
+    """Take rows older than ``days`` (all with 0) out of a stored table and publish; reports rows ``deleted`` and ``remaining``.
+
+    Only whole days go, so no file is written. Reports that open the tables afterwards no longer see those rows.
+    """
+    cutoff = dt.date.fromisoformat(str(today)[:10]) - dt.timedelta(days=days)
+    held = tables.days.get(name, {})
+    old = [d for d in held if days <= 0 or d < str(cutoff)]
+    count = lambda which, part: tables.read(name, which).agg(F.count("*").alias(part))
+    report = one_row(count(old, "deleted"), count(set(held) - set(old), "remaining"))
+    if old:
+        tables.drop_days(name, old)
+        tables.publish()
+    return report
+
+
+def _trial(spark: SparkSession, source_dir: str, site: Site) -> SiteTables:
+    """The site's tables on a line of their own, so that other reports keep what a purge takes away."""
+    stored_broken_links(spark, source_dir, site)
+    return ingested(spark, source_dir, site).tables.fork(f"purged-{uuid.uuid4().hex[:12]}")
 
 
 def purge_visitors(spark: SparkSession, source_dir: str, today=TODAY, days: int = 90,
                    site: Site = DEFAULT_SITE) -> DataFrame:
     """Delete visitor rows older than the cut-off; report deleted and remaining."""
-    r = ingested(spark, source_dir, site)
-    kept, report = purge_table(r.visitors, "day", today, days)
-    store.write_table(kept, os.path.join(store.new_store(spark, "visitors"), "visitors"))
-    return report
+    return purge(_trial(spark, source_dir, site), "visitors", today, days)
 
 
 def purge_not_found(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Empty the broken-link table (a purge with no retention)."""
-    t = _broken_links(spark, source_dir, site).withColumn("day", F.to_date("last_seen"))
-    kept, report = purge_table(t, "day", TODAY, 0)
-    store.write_table(kept.drop("day"), os.path.join(store.new_store(spark, "not_found"), "not_found"))
-    return report
+    return purge(_trial(spark, source_dir, site), "not_found", TODAY, 0)
+
+
+def purge_store(spark: SparkSession, source_dir: str, today=TODAY, days: int = 90, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Delete old visitor rows and all broken links, and show what reports read before and after."""
+    tables = _trial(spark, source_dir, site)
+
+    def figures(column: str) -> DataFrame:
+        stats, returning = traffic.visitor_table_stats(spark, source_dir, site=site), insights.new_vs_returning(spark, source_dir, site=site)
+        links = not_found_totals(spark, source_dir, site)
+        found = {"visitor_rows": (stats, F.sum("rows")), "all_visitors": (stats, F.sum("visitors")),
+                 "week_visitors": (traffic.unique_visitors(spark, source_dir, site=site), F.sum("visitors")),
+                 "returning_visitors": (returning, F.sum("returning_visitors")),
+                 "not_found_pairs": (links, F.sum("pairs")), "not_found_hits": (links, F.sum("hits")),
+                 "views": (traffic.lifetime_totals(spark, source_dir, site=site), F.sum("views"))}
+        parts = [rows.agg(F.coalesce(value, F.lit(0)).cast("long").alias(column)).select(F.lit(name).alias("figure"), column)
+                 for name, (rows, value) in found.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    before = figures("before_purge")
+    purge(tables, "visitors", today, days)
+    purge(tables, "not_found", today, 0)
+    with reading(spark, source_dir, open_rollups(SiteTables(spark, tables.root, tables.branch)), site):
+        after = figures("after_purge")
+    return before.join(after, "figure")

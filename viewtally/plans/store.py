@@ -90,6 +90,21 @@ def mark(spark: SparkSession, path: str) -> None:
     files.create(where, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; an error when it exists."""
+    files, where = _located(spark, path)
+    _, draft = _located(spark, os.path.join(os.path.dirname(path), f".{uuid.uuid4().hex}"))
+    out = files.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if files.exists(where) or not files.rename(draft, where):
+        raise FileExistsError(path)
+
+
 @contextmanager
 def job_conf(spark: SparkSession, **settings: str):
     """Apply SQL settings for the actions run inside the block, then restore them.

@@ -36,6 +36,17 @@ REFERRERS = _schema(("post_id", _L), ("hour", _TS), ("referrer", _S), ("views",
 GEO = _schema(("post_id", _L), ("hour", _TS), ("country_code", _S), ("views", _L))
 VISITORS = _schema(("visitor_hash", _S), ("post_id", _L), ("day", _D))
 SESSIONS = _schema(("session_id", _S), ("post_id", _L), ("day", _D))
+BLOCK_EVENTS = _schema(("ip_hash", _S), ("tier", _I), ("at", _TS), ("expires_at", _TS))
+IP_RANGES = _schema(("family", _I), ("range_start", T.BinaryType()), ("range_end", T.BinaryType()), ("country_code", _S))
+# Every distinct hit with its verdict. It has no address, only hashes and the country.
+JUDGED_HITS = _schema(
+    ("hit_id", _L), ("ts", _TS), ("date", _D), ("post_id", _L), ("client_id", _S), ("is_admin", _B), ("trusted", _B),
+    ("hdr_country", _S), ("referrer", _S), ("session_id", _S), ("ip_hash", _S), ("visitor_hash", _S), ("country_code", _S),
+    ("own_reason", _S),     # what rejects the hit whatever came before it
+    ("kept", _B), ("gate_reason", _S), ("accepted", _B), ("reject_reason", _S), ("admitted", _B),
+    # When the browser's views of the post, and the address's requests, began without a pause that resets the rules.
+    ("viewing_since_us", _L), ("busy_since_us", _L),
+)
 NOT_FOUND = _schema(("url", _S), ("referrer", _S), ("hits", _L),
                     ("first_seen", _TS), ("last_seen", _TS))
 

@@ -1,216 +1,53 @@
-"""Streaming ingest of the hit log with exactly-once rollups.
+"""Streaming ingest of the hit log into the site's stored tables.
 
-``readStream`` delivers new hit files; ``foreachBatch`` runs one step per
-micro-batch:
-
-1. enrich the new rows (row-local, as in batch);
-2. re-fold the *pending* rows — every row at or after the previous horizon —
-   through dedup, the gates and the throttle, starting from the fold states
-   saved at that horizon (``streaming.state``);
-3. move the new horizon (newest arrival minus the 72-hour lateness bound):
-   rows before it are final and their rollup deltas are written under the
-   batch id; rows after it are provisional and their rollups replace the
-   previous provisional set;
-4. save the pending rows and fold states for the next batch, then write the
-   batch's commit marker last.
-
-Every write of batch ``b`` is derived only from batch ``b - 1``'s saved
-outputs and ``b``'s rows and overwrites its own folders, so a replayed batch
-yields the same files: no hit counts twice and none is lost. Reading a
-rollup merges the final deltas of committed batches with the latest
-provisional set, which equals the batch job over the same rows.
+Every micro-batch goes through the step that also adds hits in batch jobs
+(``plans.ingest.add_hits``): stored hits are left out, late ones change what came
+after them, and all tables are published together. Whatever the order of the
+files, the split into batches and the number of restarts, the tables therefore
+equal those of one batch job, and a batch that is replayed changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtally.config import DEFAULT_SITE, Site
-from viewtally.operators import admission, rollups
 from viewtally.plans import store
-from viewtally.plans.ingest import HIT_COLUMNS, finish_verdicts, prepare_hits, with_country
-from viewtally.plans.maintenance import RollupStore
+from viewtally.plans.ingest import Rollups, open_rollups, refresh_tables, run_ingest
+from viewtally.plans.site_tables import SiteTables
 from viewtally.sources import schemas
-from viewtally.sources.ip_ranges import validate_ranges
-from viewtally.sources.tables import read_table, table_path
-from viewtally.streaming import state as fold_state
+from viewtally.sources.tables import table_path
 from viewtally.streaming.sources import stream_path
 
-LATENESS = dt.timedelta(hours=72)
-NO_HORIZON = -(1 << 62)
-
-
-class HitLogStream:
-    """Keeps rollups, counters and block events of a hit stream in ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, source_dir: str, site: Site = DEFAULT_SITE,
-                 lateness: dt.timedelta = LATENESS):
-        self.spark, self.root, self.source_dir, self.site = spark, root, source_dir, site
-        self.lateness_us = int(lateness.total_seconds() * 1_000_000)
-        self.posts = read_table(spark, source_dir, "posts")
-        self.unblocks = read_table(spark, source_dir, "unblocks")
-        ranges_dir = self.path("ip_ranges")
-        if not store.exists(spark, os.path.join(ranges_dir, "_SUCCESS")):
-            ranges, _ = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
-            store.write_table(ranges, ranges_dir)
-        self.ranges = spark.read.parquet(ranges_dir)
-
-    # ----------------------------------------------------------- layout
-    def path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    def _commit_file(self, batch_id: int, horizon_us: int) -> str:
-        """An empty file whose name says all, so that any storage writes it at once."""
-        return self.path("commits", f"{batch_id:012d}_{horizon_us}")
-
-    def last_commit(self) -> dict | None:
-        names = store.names(self.spark, self.path("commits"))
-        if not names:
-            return None
-        batch_id, horizon_us = names[-1].split("_")
-        return {"batch": int(batch_id), "horizon_us": int(horizon_us)}
-
-    def _saved(self, name: str, batch_id: int | None, schema) -> DataFrame:
-        """State that a batch saved; empty before the first batch, an error when it is missing after one."""
-        if batch_id is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, str(batch_id)))
-
-    # ------------------------------------------------------------- step
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self.last_commit()
-        if prev is not None and prev["batch"] >= batch_id:
-            return  # already committed: a replay after the marker was written
-        prev_batch = prev["batch"] if prev else None
-        prev_h = prev["horizon_us"] if prev else NO_HORIZON
-
-        newest = batch.agg(F.max(F.unix_micros("logged_at")).alias("m")).first()["m"]
-        if newest is None:
-            newest = prev_h + self.lateness_us if prev else NO_HORIZON + self.lateness_us
-        horizon = max(prev_h, newest - self.lateness_us)
-
-        new = prepare_hits(batch, self.site)
-        late = new.where(F.unix_micros("ts") < F.lit(prev_h))
-        store.write_table(late, self.path("late", f"batch={batch_id}"))
-        new = new.where(F.unix_micros("ts") >= F.lit(prev_h))
-        pending = self._saved("pending", prev_batch, new.schema).unionByName(new)
-        dstate = self._saved("dedup_state", prev_batch, fold_state.DEDUP_STATE)
-        tstate = self._saved("throttle_state", prev_batch, fold_state.THROTTLE_STATE)
 
-        # Each fold's output is written once and split after reading it back.
-        work = self.path("work", str(batch_id))
-        store.write_table(fold_state.dedup_with_state(pending, dstate, horizon, self.site),
-                          os.path.join(work, "dedup"))
-        hits, dstate_new = fold_state.split_dedup(self.spark.read.parquet(os.path.join(work, "dedup")))
-        store.write_table(dstate_new, self.path("dedup_state", str(batch_id)))
-
-        gated = admission.admit(hits, self.posts, self.site)
-        needs = F.col("reject_reason").isNull() & (F.col("ip_hash") != "") & ~F.coalesce(F.col("is_admin"), F.lit(False))
-        cmds = self.unblocks.where(F.unix_micros("ts") >= F.lit(prev_h))
-        store.write_table(fold_state.throttle_with_state(
-            gated.where(needs), gated.where(~needs), cmds, tstate, prev_h, horizon, self.site),
-            os.path.join(work, "fold"))
-        verdicts, ev, tstate_new = fold_state.split_throttle(self.spark.read.parquet(os.path.join(work, "fold")))
-        store.write_table(tstate_new, self.path("throttle_state", str(batch_id)))
-
-        v = finish_verdicts(verdicts)
-        final = F.unix_micros("ts") < F.lit(horizon)
-        admitted = rollups.with_buckets(with_country(v.where("admitted"), self.ranges, self.site))
-        store.write_table(admitted.where(final), self.path("final", f"batch={batch_id}"))
-        store.write_table(admitted.where(~final), self.path("provisional", str(batch_id)))
-        store.write_table(v.where(final), self.path("verdicts", f"batch={batch_id}"))
-        store.write_table(ev.where(F.unix_micros("at") < F.lit(horizon)), self.path("events", f"batch={batch_id}"))
-        store.write_table(ev.where(F.unix_micros("at") >= F.lit(horizon)), self.path("events_provisional", str(batch_id)))
-
-        fin = self.spark.read.parquet(self.path("final", f"batch={batch_id}"))
-        self._put_deltas(str(batch_id), fin, "deltas")
-        prov = self.spark.read.parquet(self.path("provisional", str(batch_id)))
-        self._put_deltas(str(batch_id), prov, "provisional_rollups")
-
-        store.write_table(hits.where(F.unix_micros("ts") >= F.lit(horizon)).select(*HIT_COLUMNS),
-                          self.path("pending", str(batch_id)))
-
-        self._put_counters(prev_batch, batch_id, fin, prov)
-        store.mark(self.spark, self._commit_file(batch_id, horizon))
-
-    def _put_counters(self, prev_batch: int | None, batch_id: int, final: DataFrame, provisional: DataFrame) -> None:
-        """Add the batch's final views to the last final counters, and the provisional ones on top of those."""
-        before = read_table(self.spark, self.source_dir, "counters") if prev_batch is None \
-            else self._saved("counters_final", prev_batch, schemas.COUNTERS)
-        store.write_table(rollups.lifetime_counters(before, rollups.rollup_views(final)),
-                          self.path("counters_final", str(batch_id)))
-        store.write_table(rollups.lifetime_counters(self._saved("counters_final", batch_id, schemas.COUNTERS),
-                                                    rollups.rollup_views(provisional)),
-                          self.path("counters", str(batch_id)))
-
-    def _put_deltas(self, batch_id: str, admitted: DataFrame, kind: str) -> None:
-        parts = {
-            "views": rollups.rollup_views(admitted),
-            "referrers": rollups.rollup_referrers(admitted),
-            "geo": rollups.rollup_geo(admitted),
-            "visitors": rollups.rollup_visitors(admitted),
-            "sessions": rollups.rollup_sessions(admitted),
-        }
-        for name, df in parts.items():
-            if kind == "deltas":
-                RollupStore(self.spark, self.path("rollups"), name).put(batch_id, df)
-            else:
-                store.write_table(df, self.path(kind, name, batch_id))
-
-    # ------------------------------------------------------------- read
-    def rollup(self, name: str) -> DataFrame:
-        """A rollup as of the last committed batch: final deltas plus the provisional part."""
-        last = self.last_commit()
-        schema = RollupStore.SCHEMAS[name]
-        if last is None:
-            return self.spark.createDataFrame([], schema)
-        deltas = os.path.join(self.path("rollups"), name, "deltas")
-        committed = [os.path.join(deltas, n) for n in store.names(self.spark, deltas)
-                     if int(n.removeprefix("batch=")) <= last["batch"]]
-        provisional = self.path("provisional_rollups", name, str(last["batch"]))
-        parts = self.spark.read.schema(schema).parquet(*committed, provisional)
-        return RollupStore.RULES[name](parts.select(*schema.fieldNames()))
-
-    def counters(self) -> DataFrame:
-        """The lifetime counters as of the last committed batch."""
-        last = self.last_commit()
-        if last is None:
-            return read_table(self.spark, self.source_dir, "counters")
-        return self._saved("counters", last["batch"], schemas.COUNTERS)
-
-    def block_events(self) -> DataFrame:
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], "ip_hash string, tier int, at timestamp, expires_at timestamp")
-        final = self.spark.read.parquet(self.path("events", "batch=*"))
-        prov = self.spark.read.parquet(self.path("events_provisional", str(last["batch"])))
-        return final.unionByName(prov)
+def run_hit_stream(spark: SparkSession, hits_path: str, source_dir: str, root: str,
+                   site: Site = DEFAULT_SITE, files_per_batch: int | None = None) -> Rollups:
+    """Read ``hits_path`` as a stream until caught up, keeping the tables below ``root``."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tables = SiteTables(spark, root)
+        if tables.version:
+            refresh_tables(tables, source_dir, site, batch)
+        else:
+            run_ingest(spark, source_dir, site, root, batch)
 
-def run_hit_stream(spark: SparkSession, hits_path: str, source_dir: str, root: str,
-                   site: Site = DEFAULT_SITE, files_per_batch: int | None = None) -> HitLogStream:
-    """Read ``hits_path`` as a stream until caught up, keeping state in ``root``."""
-    job = HitLogStream(spark, root, source_dir, site)
     reader = spark.readStream.schema(schemas.HITS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(stream_path(spark, hits_path))
-        .writeStream.foreachBatch(job.process)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return job
+    return open_rollups(SiteTables(spark, root))
 
 
 def stream_hit_log(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Run the streaming ingest over the hit log and return its hourly views rollup."""
     root = store.new_store(spark, "hit-stream")
-    job = run_hit_stream(spark, table_path(source_dir, "hits"), source_dir, root, site)
-    return job.rollup("views")
+    return run_hit_stream(spark, table_path(source_dir, "hits"), source_dir, root, site).views.drop("date")
