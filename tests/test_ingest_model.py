@@ -9,6 +9,7 @@ import pytest
 
 from tests import model
 from viewtally.config import Site
+from viewtally.plans import guard
 from viewtally.plans.ingest import run_ingest
 
 
@@ -30,17 +31,24 @@ def both(request, spark, data_root):
 
 def test_per_hit_decisions(both):
     r, (p, _, _, _) = both
-    v = r.verdicts.select("hit_id", "kept", "gate_reason", "client_ip", "ip_hash", "visitor_hash",
+    v = r.verdicts.select("hit_id", "kept", "gate_reason", "ip_hash", "visitor_hash",
                           "trusted", "hdr_country", "referrer", "session_id").toPandas()
     m = v.merge(p, on="hit_id", suffixes=("", "_ref"))
     assert len(v) == len(p) == len(m)
-    for col in ["kept", "client_ip", "ip_hash", "visitor_hash", "trusted", "hdr_country", "referrer", "session_id"]:
+    for col in ["kept", "ip_hash", "visitor_hash", "trusted", "hdr_country", "referrer", "session_id"]:
         bad = m[m[col] != m[col + "_ref"]]
         assert bad.empty, (col, bad[["hit_id", col, col + "_ref"]].head())
     g = m.gate_reason.fillna("-") != m.gate_reason_ref.fillna("-")
     assert not g.any(), m[g][["hit_id", "gate_reason", "gate_reason_ref"]].head()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_client_addresses(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    p, *_ = model.ingest(_load(d, "hits"), _load(d, "posts"), _load(d, "ip_ranges"), _load(d, "unblocks"))
+    assert {tuple(r) for r in guard.resolve_client_ip(spark, d).collect()} == set(zip(p.hit_id, p.client_ip))
+
+
 def test_throttle_and_events(both):
     r, (p, _, events, _) = both
     v = r.verdicts.where("gate_reason is null").select("hit_id", "accepted").toPandas()

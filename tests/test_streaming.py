@@ -8,8 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from viewtally.plans.ingest import run_ingest
+from viewtally.plans.ingest import open_rollups, refresh_tables, run_ingest
 from viewtally.plans.maintenance import rollup_not_found
+from viewtally.plans.site_tables import SiteTables
+from viewtally.sources.schemas import HITS
 from viewtally.streaming.hit_stream import run_hit_stream
 from viewtally.streaming.not_found_stream import run_not_found_stream
 
@@ -27,8 +29,13 @@ def _split(src: str, dest: str, order: str, parts: int) -> list[str]:
     return paths
 
 
-def _rows(df, keys):
-    return sorted(tuple(r[k] for k in keys) + (r["views"],) for r in df.collect())
+TABLES = ["verdicts", "block_events", "views", "referrers", "geo", "visitors", "sessions", "counters"]
+
+
+def assert_same_tables(found, want):
+    for name in TABLES:
+        a, b = (sorted(map(str, getattr(r, name).collect())) for r in (found, want))
+        assert a == b, name
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -45,31 +52,20 @@ def test_hit_stream_equals_batch_across_restart(spark, data_root, folder):
     run_hit_stream(spark, staged, small_dir, root, files_per_batch=2)
     for p in files[3:]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
-    job = run_hit_stream(spark, staged, small_dir, root, files_per_batch=1)
-    assert job.last_commit()["batch"] >= 3
-
-    batch = run_ingest(spark, small_dir)
-    assert _rows(job.rollup("views"), ["post_id", "hour"]) == _rows(batch.views, ["post_id", "hour"])
-    assert _rows(job.rollup("geo"), ["post_id", "hour", "country_code"]) == \
-        _rows(batch.geo, ["post_id", "hour", "country_code"])
-    assert sorted(job.rollup("visitors").collect()) == sorted(batch.visitors.collect())
-    assert sorted(job.rollup("sessions").collect()) == sorted(batch.sessions.collect())
-    assert sorted(job.block_events().collect()) == sorted(batch.block_events.collect())
-    assert sorted(job.counters().collect()) == sorted(batch.counters.collect())
+    found = run_hit_stream(spark, staged, small_dir, root, files_per_batch=1)
+    assert found.tables.version >= 4
+    assert_same_tables(found, run_ingest(spark, small_dir))
 
 
-def test_hit_stream_replay_is_idempotent(spark, small_dir):
+def test_files_in_any_order_and_replayed_batches_change_nothing(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = _split(os.path.join(small_dir, "hits.parquet"), os.path.join(work, "in"), "logged_at", 3)
-    root = os.path.join(work, "state")
-    job = run_hit_stream(spark, os.path.dirname(files[0]), small_dir, root, files_per_batch=1)
-    before = _rows(job.rollup("views"), ["post_id", "hour"])
-    # Replaying the last micro-batch (as after a failure before its marker) changes nothing.
-    last, horizon = job.last_commit().values()
-    os.remove(job._commit_file(last, horizon))
-    batch_rows = spark.read.schema(spark.read.parquet(files[-1]).schema).parquet(files[-1])
-    job.process(batch_rows, last)
-    assert _rows(job.rollup("views"), ["post_id", "hour"]) == before
+    # The newest hits arrive first, so the rest come months late.
+    files = _split(os.path.join(small_dir, "hits.parquet"), os.path.join(work, "all"), "logged_at", 3)
+    tables = run_ingest(spark, small_dir, hits=spark.read.schema(HITS).parquet(files[2])).tables
+    for file in (files[0], files[1], files[0]):
+        changed = refresh_tables(tables, small_dir, hits=spark.read.schema(HITS).parquet(file))
+    assert changed.count() == 0 and tables.version == 3
+    assert_same_tables(open_rollups(SiteTables(spark, tables.root)), run_ingest(spark, small_dir))
 
 
 def test_not_found_stream_equals_batch(spark, small_dir):
