@@ -2,17 +2,14 @@
 
 Plan, with its shuffles:
 
-1. read hits (fixed schema), parse the body, clean referrer and session id,
-   resolve and hash the client address — row-local;
-2. dedup fold, shuffled by (browser, post); it also drops redelivered rows;
-3. admission gates, a join to three narrow post columns (broadcast when the
-   measured size allows);
-4. throttle and ban fold with unblock commands, shuffled by address hash;
-   rejected and bypassing hits ride along spread by hit id, so the stage
-   emits one verdict per hit — written as the quarantine/verdict table;
-5. country: CDN header, else a bucketed range join on distinct addresses;
-6. rollups, one grouped aggregate each, written sorted by time so range
-   filters skip row groups.
+1. parse the body, clean referrer and session id, resolve and hash the client
+   address, row by row; only short columns are written, and no address;
+2. country: CDN header, else a bucketed range join on distinct addresses, joined
+   by address hash; gates that need no history: a join to narrow post columns;
+3. dedup fold, shuffled by (browser, post); it also drops redelivered rows;
+4. throttle and ban fold with unblock commands, shuffled by address hash; it
+   gives one verdict per hit;
+5. rollups, one grouped aggregate each, stored by day and published together.
 
 ``ingested`` memoises one run per session and source folder, so every
 report reads the stored rollups instead of re-running the folds.
@@ -81,19 +78,6 @@ def finish_verdicts(verdicts: DataFrame) -> DataFrame:
         .withColumnRenamed("_reason", "reject_reason").withColumn("admitted", F.col("reject_reason").isNull())
 
 
-def with_country(admitted: DataFrame, ranges: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Add country_code under the site's geo mode; unknown becomes 'ZZ'."""
-    mode = site.geo_mode
-    hdr = F.col("hdr_country") if mode in ("auto", "cdn") else F.lit("")
-    if mode in ("auto", "database"):
-        lookups = admitted.where((hdr == "") & (F.col("client_ip") != "")).select("client_ip", "client_bytes")
-        found = geo.geolocate(lookups, ranges, "client_ip", "client_bytes").withColumnRenamed("country_code", "_found")
-        admitted = admitted.join(found, "client_ip", "left")
-        code = F.when(hdr != "", hdr).otherwise(F.coalesce(F.col("_found"), F.lit("")))
-        return admitted.withColumn("country_code", addresses.final_country(code)).drop("_found")
-    return admitted.withColumn("country_code", addresses.final_country(hdr))
-
-
 @dataclass(frozen=True)
 class Rollups:
     """One version of a site's stored tables, lazily read."""
