@@ -330,6 +330,55 @@ def split_throttle_output(out: DataFrame) -> tuple[DataFrame, DataFrame]:
     return verdicts, events
 
 
+STATE = T.StructType([
+    T.StructField("ip_hash", T.StringType()),
+    T.StructField("throttle_count", T.LongType()), T.StructField("throttle_expires_us", T.LongType()),
+    T.StructField("ban_count", T.LongType()), T.StructField("ban_expires_us", T.LongType()),
+    T.StructField("blocked_until_us", T.LongType()), T.StructField("banned_until_us", T.LongType()),
+])
+
+
+def _state_fn(cfg: Throttle, at_us: int):
+    step = _ThrottleStep(cfg)
+
+    def row(key: str, s: _AddrState) -> dict:
+        c1, c2 = (c if e >= at_us else 0 for c, e in ((s.c1, s.e1), (s.c2, s.e2)))
+        values = (key, c1, s.e1 if c1 else None, c2, s.e2 if c2 else None, *(b if b >= at_us else None for b in (s.b1, s.b2)))
+        return dict(zip(STATE.names, values))
+
+    def fold(batches):
+        schema = pa.schema([(f.name, pa.string() if f.name == "ip_hash" else pa.int64()) for f in STATE])
+        key, state = None, _AddrState()
+        for rb in batches:
+            done = []
+            for k, t, tier in zip(*(rb.column(c).to_pylist() for c in ("ip_hash", "t_us", "tier"))):
+                if k != key:
+                    if key is not None:
+                        done.append(row(key, state))
+                    key, state = k, _AddrState()
+                if tier is None:
+                    step.hit(state, t, [])
+                else:
+                    step.unblock(state, tier)
+            yield pa.RecordBatch.from_pylist(done, schema=schema)
+        if key is not None:
+            yield pa.RecordBatch.from_pylist([row(key, state)], schema=schema)
+    return fold
+
+
+def throttle_state(requests: DataFrame, at_us: int, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What the throttle and ban remember of each address at an instant, once everything before it was judged.
+
+    ``requests`` has ``ip_hash, t_us, tier``: counted requests without a tier, and
+    unblock commands with theirs. Counts and blocks that ended before the instant
+    are 0 and NULL; addresses of which nothing is left have no row.
+    """
+    ordered = requests.select("ip_hash", "t_us", "tier").repartition("ip_hash").sortWithinPartitions(
+        "ip_hash", "t_us", F.desc_nulls_last("tier"))
+    left = ordered.mapInArrow(_state_fn(site.throttle, at_us), STATE)
+    return left.where("throttle_count > 0 OR ban_count > 0 OR blocked_until_us IS NOT NULL OR banned_until_us IS NOT NULL")
+
+
 # --------------------------------------------------------------------------
 # Read-rate flag per address hash
 # --------------------------------------------------------------------------
@@ -337,6 +386,7 @@ def split_throttle_output(out: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _flood_fn(limit: int, window_us: int):
     def fold(batches):
         key, c, e = None, 0, NEG
+        last_t = since = NEG
         for rb in batches:
             n = rb.num_rows
             if n == 0:
@@ -345,11 +395,15 @@ def _flood_fn(limit: int, window_us: int):
             segs = rb.column("seg").to_pylist()
             t = rb.column("t_us").to_numpy(zero_copy_only=False)
             limited = np.zeros(n, dtype=bool)
+            begun = t.copy()
             for i in range(n):
                 if keys[i] == "" or keys[i] is None:
                     continue
                 k = (keys[i], segs[i])
                 ti = int(t[i])
+                if k != key or ti - last_t > window_us:
+                    since = ti
+                last_t, begun[i] = ti, since
                 if k != key:
                     key, c, e = k, 0, NEG
                 cur = c if e >= ti else 0
@@ -357,7 +411,7 @@ def _flood_fn(limit: int, window_us: int):
                     limited[i] = True
                     continue
                 c, e = cur + 1, ti + window_us
-            yield rb.append_column("limited", pa.array(limited))
+            yield rb.append_column("limited", pa.array(limited)).append_column("reading_since_us", pa.array(begun))
     return fold
 
 
@@ -366,6 +420,8 @@ def flag_read_floods(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
     ``hits`` needs hit_id, ts and ip_hash, one row per request. Requests
     without an address are never limited and are spread by hit id.
+    ``reading_since_us`` tells when the address's requests began without a pause
+    longer than the window; nothing earlier can change what comes after.
     """
     window_us = int(round(site.read_window_s * US))
     takes_part = F.coalesce(F.col("ip_hash"), F.lit("")) != ""
@@ -373,6 +429,6 @@ def flag_read_floods(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
                               ["ip_hash"], "t_us", "hit_id", window_us, takes_part, site.hot_key_rows)
     pkey = F.when(takes_part, F.hash("ip_hash", "seg")).otherwise(F.hash("hit_id"))
     prepared = segmented.repartition(pkey).sortWithinPartitions("ip_hash", "seg", "t_us", "hit_id")
-    schema = _out_schema(prepared, T.StructField("limited", T.BooleanType()))
-    fn = _flood_fn(site.read_limit, window_us)
-    return prepared.mapInArrow(fn, schema).select("hit_id", "limited")
+    schema = _out_schema(prepared, T.StructField("limited", T.BooleanType()), T.StructField("reading_since_us", T.LongType()))
+    judged = prepared.mapInArrow(_flood_fn(site.read_limit, window_us), schema)
+    return judged.select("hit_id", F.timestamp_micros("t_us").alias("ts"), "ip_hash", "limited", "reading_since_us")

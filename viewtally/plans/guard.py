@@ -127,7 +127,7 @@ def throttle_hits(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SIT
 def flag_read_floods(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Requests over the read rate limit of their address."""
     v = _verdicts(spark, source_dir, site).select("hit_id", "ts", "ip_hash")
-    return folds.flag_read_floods(v, site)
+    return folds.flag_read_floods(v, site).select("hit_id", "limited")
 
 
 def ban_ips(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -144,13 +144,31 @@ def _since(stored: DataFrame, new: DataFrame, keys: list[str], gap_us: int, begu
     return store.cut(first.join(before, keys, "left").select(*keys, F.coalesce("begun_us", "first_us").alias("again_us")), "again")
 
 
+def _cleared(stored: DataFrame, commands: DataFrame, gap_us: int) -> DataFrame:
+    """``ip_hash, ts`` of unblock commands, for each address that sent requests less than ``gap_us`` before one."""
+    at = F.unix_micros("at")
+    days = F.sequence(utc_date(F.timestamp_micros(F.unix_micros("ts") - gap_us)), utc_date(F.col("ts")))
+    orders = commands.where("tier IN (1, 2)").select(F.col("ip_hash").alias("whose"), F.col("ts").alias("at"), F.explode(days).alias("date"))
+    t = F.unix_micros("ts")
+    met = stored.join(orders, "date").where((t < at) & (t >= at - gap_us) & (F.col("whose").isNull() | (F.col("whose") == F.col("ip_hash"))))
+    return met.groupBy("ip_hash").agg(F.min("at").alias("ts"))
+
+
 def _first_day(rows: DataFrame, us: str, gap_us: int = 0) -> str:
     day = rows.agg(F.min(utc_date(F.timestamp_micros(F.col(us) - gap_us)))).first()[0]
     return str(day or dt.date.max)
 
 
+def judged_again(tables: SiteTables, name: str, new: DataFrame, keys: list[str], gap_us: int, begun: str) -> DataFrame:
+    """The stored rows of a table on which new rows with the same keys can have an effect, or that have one on these."""
+    start = _first_day(new.select(F.unix_micros("ts").alias("t")), "t", gap_us)
+    since = _since(tables.read(name, tables.days_from(name, start)), new, keys, gap_us, begun)
+    stored = tables.read(name, tables.days_from(name, _first_day(since, "again_us")))
+    return stored.join(since, keys).where(F.unix_micros("ts") >= F.col("again_us"))
+
+
 def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks: DataFrame | None, counters: DataFrame,
-             site: Site = DEFAULT_SITE) -> list[str]:
+             site: Site = DEFAULT_SITE, new_unblocks: DataFrame | None = None) -> list[str]:
     """Judge new hits and bring every table up to date; returns the days whose hits changed. Nothing is published yet.
 
     Hits may arrive in any order and more than once; those that are stored are
@@ -158,7 +176,8 @@ def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks
     met, so these are judged again from their last long pause on. The tables then
     equal those of one run over all hits. ``counters`` has the counts from before
     the log. Only days with changes are written, besides sessions and block events
-    from the first such day on.
+    from the first such day on. ``new_unblocks`` are those of the ``unblocks`` that
+    stored hits were judged without; the addresses they concern are judged again.
     """
     new = store.cut(new_requests(hits_raw, posts, tables.read("ip_ranges"), site), "new-hits")
     first = not tables.days.get("hits")
@@ -166,12 +185,12 @@ def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks
     if not first:
         held = [str(r[0]) for r in new.select("date").distinct().collect()]
         new = store.cut(new.join(tables.read("hits", held).select("hit_id"), "hit_id", "left_anti").select(*REQUEST_COLUMNS), "new-hits")
-        if new.isEmpty():
-            return []
-        start = _first_day(new.select(F.unix_micros("ts").alias("t")), "t", dedup_us)
-        views = _since(tables.read("hits", tables.days_from("hits", start)), new, ["client_id", "post_id"], dedup_us, "viewing_since_us")
-        seen = tables.read("hits", tables.days_from("hits", _first_day(views, "again_us")))
-        again = seen.join(views, ["client_id", "post_id"]).where(F.unix_micros("ts") >= F.col("again_us"))
+    if new.isEmpty() and (first or new_unblocks is None or new_unblocks.isEmpty()):
+        if first:
+            tables.write("counters", rollups.lifetime_counters(counters, tables.read("views")))
+        return []
+    if not first:
+        again = judged_again(tables, "hits", new, ["client_id", "post_id"], dedup_us, "viewing_since_us")
         new = new.unionByName(again.select(*REQUEST_COLUMNS))
     gated = folds.dedup_views(new, site).withColumn("gate_reason", F.when(~F.col("kept"), F.lit("duplicate")).otherwise(F.col("own_reason")))
     gated = store.cut(gated, "gated")
@@ -179,9 +198,15 @@ def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks
     events = tables.read("block_events")
     if not first:
         counted = (F.col("ip_hash") != "") & ~F.coalesce("is_admin", F.lit(False))
-        start = _first_day(gated.select(F.unix_micros("ts").alias("t")), "t", reset_us)
-        folded = tables.read("hits", tables.days_from("hits", start)).where(F.col("gate_reason").isNull() & counted)
-        blocks = _since(folded, gated.where(counted), ["ip_hash"], reset_us, "busy_since_us")
+        folds_hit = F.col("gate_reason").isNull() & counted
+        touched = gated.where(counted).select("ip_hash", "ts")
+        if new_unblocks is not None:
+            start = _first_day(new_unblocks.select(F.unix_micros("ts").alias("t")), "t", reset_us)
+            touched = store.cut(touched.unionByName(
+                _cleared(tables.read("hits", tables.days_from("hits", start)).where(folds_hit), new_unblocks, reset_us)), "touched")
+        start = _first_day(touched.select(F.unix_micros("ts").alias("t")), "t", reset_us)
+        folded = tables.read("hits", tables.days_from("hits", start)).where(folds_hit)
+        blocks = _since(folded, touched, ["ip_hash"], reset_us, "busy_since_us")
         start = _first_day(blocks, "again_us")
         seen = tables.read("hits", tables.days_from("hits", start)).join(blocks, "ip_hash").where(F.unix_micros("ts") >= F.col("again_us"))
         others = seen.where(F.col("gate_reason").isNull() & counted).join(gated.select("hit_id"), "hit_id", "left_anti")
@@ -194,6 +219,8 @@ def add_hits(tables: SiteTables, hits_raw: DataFrame, posts: DataFrame, unblocks
     verdicts, started = folds.split_throttle_output(fold_out)
     verdicts = finish_verdicts(verdicts).select(*schemas.JUDGED_HITS.names)
     days = [str(r[0]) for r in verdicts.select("date").distinct().collect()]
+    if not days:
+        return []
     if not first:
         rest = tables.read("hits", days).join(verdicts.select("hit_id"), "hit_id", "left_anti")
         verdicts = verdicts.unionByName(rest.select(*verdicts.columns))
@@ -220,14 +247,19 @@ def _roll_up(tables: SiteTables, days: list[str], counters: DataFrame, site: Sit
     tables.write("counters", rollups.lifetime_counters(counters, tables.read("views")))
 
 
+def add_ranges(tables: SiteTables, ranges_raw: DataFrame) -> None:
+    """Store the usable address ranges, and the rejected ones beside them."""
+    accepted, rejected = validate_ranges(ranges_raw)
+    tables.write("ip_ranges", accepted)
+    tables.write("ip_ranges_rejected", rejected)
+
+
 def run_ingest(spark: SparkSession, source_dir: str, site: Site = DEFAULT_SITE, out_dir: str | None = None,
                hits: DataFrame | None = None) -> Rollups:
     """Run the whole batch job over the hits of ``source_dir`` (or ``hits``) and store every table below ``out_dir``."""
     tables = SiteTables(spark, out_dir or store.new_store(spark, "site"))
     with store.job_conf(spark, **INGEST_CONF):
-        accepted, rejected = validate_ranges(read_table(spark, source_dir, "ip_ranges"))
-        tables.write("ip_ranges", accepted)
-        tables.write("ip_ranges_rejected", rejected)
+        add_ranges(tables, read_table(spark, source_dir, "ip_ranges"))
         _add(tables, source_dir, site, hits)
     return open_rollups(tables)
 

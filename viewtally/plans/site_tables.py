@@ -22,11 +22,12 @@ from viewtally.sources import schemas
 
 WHOLE = ""  # the one entry of a table that has no days
 DAY = {"hits": "date", "block_events": "date", "views": "date", "referrers": "date", "geo": "date",
-       "visitors": "day", "sessions": "day"}
+       "visitors": "day", "sessions": "day", "unblocks": "date", "read_limits": "date"}
 SCHEMAS = {
     "hits": schemas.JUDGED_HITS, "block_events": schemas.BLOCK_EVENTS, "views": schemas.VIEWS, "referrers": schemas.REFERRERS,
     "geo": schemas.GEO, "visitors": schemas.VISITORS, "sessions": schemas.SESSIONS, "counters": schemas.COUNTERS,
     "ip_ranges": schemas.IP_RANGES, "ip_ranges_rejected": None, "not_found": schemas.NOT_FOUND,
+    "unblocks": schemas.UNBLOCKS, "read_limits": schemas.READ_LIMITS, "last_logged": schemas.LAST_LOGGED,
 }
 
 
