@@ -19,6 +19,34 @@ from viewtally.sources.tables import read_posts
 SECOND = dt.timedelta(seconds=1)
 
 # DuckDB reference over the stored views and visitors rollups (views and visitors part of the KPIs).
+# Without titles and links. ``posts`` is the site's own table.
+NEW_VS_RETURNING_SQL = """
+WITH t AS (SELECT post_id, CAST(sum(views) AS BIGINT) AS views FROM views
+           WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+           GROUP BY post_id ORDER BY views DESC, post_id LIMIT 15),
+n AS (SELECT DISTINCT post_id, visitor_hash FROM visitors WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'),
+o AS (SELECT DISTINCT post_id, visitor_hash, true AS old FROM visitors WHERE day < DATE '2026-06-01'),
+c AS (SELECT post_id, any_value(t.views) AS views, count(visitor_hash) AS u, count(visitor_hash) FILTER (old) AS r
+      FROM t LEFT JOIN n USING (post_id) LEFT JOIN o USING (post_id, visitor_hash)
+      WHERE post_id IN (SELECT post_id FROM posts) GROUP BY post_id)
+SELECT post_id, views, u AS unique_visitors, u - r AS new_visitors, r AS returning_visitors,
+       CAST(coalesce(round(100 * (u - r) / nullif(u, 0)), 0) AS INTEGER) AS new_pct,
+       CAST(coalesce(round(100 * r / nullif(u, 0)), 0) AS INTEGER) AS returning_pct
+FROM c
+"""
+
+TRENDING_POSTS_SQL = """
+WITH v AS (SELECT post_id, CAST(coalesce(sum(views) FILTER (hour >= TIMESTAMPTZ '2026-06-01 00:00:00+00'), 0) AS BIGINT) AS views,
+                  CAST(coalesce(sum(views) FILTER (hour < TIMESTAMPTZ '2026-06-01 00:00:00+00'), 0) AS BIGINT) AS prev_views
+           FROM views WHERE hour BETWEEN TIMESTAMPTZ '2026-05-02 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00' GROUP BY post_id),
+c AS (SELECT *, row_number() OVER (ORDER BY views DESC, post_id) AS n,
+             CAST(round(100 * (views - prev_views) / nullif(prev_views, 0)) AS INTEGER) AS pct FROM v WHERE views > 0 QUALIFY n <= 100),
+l AS (SELECT 'top' AS list, n AS place, * FROM c UNION ALL
+      SELECT 'up', row_number() OVER (ORDER BY pct DESC, n), * FROM c WHERE pct > 0 UNION ALL
+      SELECT 'down', row_number() OVER (ORDER BY pct, n), * FROM c WHERE pct < 0)
+SELECT list, CAST(place AS INTEGER) AS rank, post_id, views, prev_views, pct FROM l WHERE place <= 20
+"""
+
 KPI_TOTALS_SQL = """
 WITH v AS (
   SELECT coalesce(sum(views) FILTER (WHERE hour BETWEEN TIMESTAMPTZ '2026-06-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'), 0) AS views,

@@ -67,6 +67,31 @@ QUALIFY rank <= 50
 
 
 # Over the stored geo rollup.
+# DuckDB references over the stored tables; ``titles`` has the title and link that reports show for a post.
+TOP_POSTS_SQL = """
+WITH t AS (SELECT post_id, CAST(sum(views) AS BIGINT) AS views FROM views
+           WHERE hour BETWEEN TIMESTAMPTZ '2026-06-24 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+           GROUP BY post_id ORDER BY views DESC, post_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, post_id) AS INTEGER) AS rank, post_id, title, url, views
+FROM t JOIN titles USING (post_id)
+"""
+
+POSTS_FOR_COUNTRY_SQL = TOP_POSTS_SQL.replace("FROM views", "FROM geo").replace("WHERE hour", "WHERE country_code = 'DE' AND hour")
+
+POSTS_FOR_REFERRER_SQL = TOP_POSTS_SQL.replace("FROM views", "FROM referrers").replace("LIMIT 10", "LIMIT 25").replace(
+    "WHERE hour", "WHERE regexp_matches(referrer, '^https?://www[.]google[.]com[.]example', 'i') AND hour")
+
+POST_LOG_SUMMARY_SQL = """
+SELECT post_id, CAST(sum(views) AS BIGINT) AS logged, min(hour) AS first_hour, max(hour) AS last_hour, any_value(lifetime_views) AS counter
+FROM views LEFT JOIN old_counters USING (post_id) GROUP BY post_id
+"""
+
+AUDIT_COUNTERS_SQL = """
+SELECT post_id, coalesce(lifetime_views, 0) AS counter, CAST(coalesce(n, 0) AS BIGINT) AS logged,
+       greatest(0, counter - logged) AS unlogged, counter < logged AS mismatch
+FROM old_counters FULL JOIN (SELECT post_id, sum(views) AS n FROM views GROUP BY post_id) USING (post_id)
+"""
+
 POST_COUNTRIES_SQL = """
 SELECT post_id, country_code, CAST(sum(views) AS BIGINT) AS views FROM geo GROUP BY post_id, country_code
 """

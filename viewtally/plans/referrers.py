@@ -96,6 +96,23 @@ SELECT 'Direct', CAST(t - (SELECT coalesce(sum(views), 0) FROM lab) AS BIGINT),
 WHERE t - (SELECT coalesce(sum(views), 0) FROM lab) > 0
 """
 
+# Without titles and links. ``posts`` is the site's own table.
+LANDING_PAGES_SQL = """
+WITH c AS (SELECT label, post_id, sum(views) AS v FROM (""" + _LABELLED_SQL + """) WHERE post_id > 0 GROUP BY label, post_id),
+t AS (SELECT label, sum(v) AS n FROM c GROUP BY label ORDER BY n DESC, label LIMIT 10),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY v DESC, post_id) AS k FROM c JOIN t USING (label) QUALIFY k <= 5)
+SELECT label, CAST(n AS BIGINT) AS label_total, label = 'Self' AS is_self, CAST(k AS INTEGER) AS page_rank, post_id, CAST(v AS BIGINT) AS views
+FROM r WHERE post_id IN (SELECT post_id FROM posts)
+"""
+
+POSTS_BY_REFERRER_SQL = """
+WITH c AS (SELECT label, post_id, sum(views) AS v FROM (""" + _LABELLED_SQL + """) WHERE post_id > 0 GROUP BY label, post_id),
+l AS (SELECT label FROM c GROUP BY label ORDER BY sum(v) DESC, label LIMIT 8),
+p AS (SELECT post_id FROM c GROUP BY post_id ORDER BY sum(v) DESC, post_id LIMIT 15)
+SELECT post_id, label, CAST(coalesce(v, 0) AS BIGINT) AS views
+FROM p CROSS JOIN l LEFT JOIN c USING (post_id, label) WHERE post_id IN (SELECT post_id FROM posts)
+"""
+
 POST_REFERRERS_SQL = """
 SELECT post_id, CAST(rank AS INTEGER) AS rank, referrer, views FROM (
   SELECT post_id, split_part(referrer, '?', 1) AS referrer, CAST(sum(views) AS BIGINT) AS views,
