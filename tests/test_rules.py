@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from viewtally.config import Site, Throttle
 from viewtally.functions import urls
 from viewtally.functions.num import pct_change, pct_change_half_up
-from viewtally.operators import folds
+from viewtally.operators import addresses, folds, rollups
+from viewtally.operators.segments import with_segments
 from viewtally.plans import health, traffic
 from viewtally.plans.posts import search_matches
 from viewtally.sources.hits import clean_referrer, clean_session_id, parse_body
@@ -57,6 +58,26 @@ def test_dedup_window_counts_from_last_kept(spark):
     assert kept == {1: True, 2: False, 3: False, 4: True, 5: False, 10: True, 11: True}
 
 
+def test_only_rows_of_hot_keys_get_segments(spark):
+    days = [("busy", 0), ("busy", 0), ("busy", 5), ("busy", 6), ("calm", 3), ("calm", 9), (None, 1)]
+    rows = [(i, key, day * 86_400_000_000 + i) for i, (key, day) in enumerate(days, 1)]
+    df = spark.createDataFrame(rows, "id long, key string, t long")
+    found = {r.id: r.seg for r in with_segments(df, ["key"], "t", "id", 2 * 86_400_000_000, F.col("key").isNotNull(), 2).collect()}
+    assert found == {1: 1, 2: 1, 3: rows[2][2], 4: rows[2][2], 5: 0, 6: 0, 7: 0}
+
+
+def test_hashes_are_shuffled_as_bytes(spark):
+    digits = "0a" * 32
+    visits = spark.createDataFrame([(digits, 1, T0.date()), (digits, 1, T0.date()), ("", 1, T0.date())], "visitor_hash string, post_id long, day date")
+    people = rollups.rollup_visitors(visits)
+    assert [r.visitor_hash for r in people.collect()] == [digits]
+    assert "unhex" in people._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)[1]
+    # A command for something that is no address hash must not become one for every address.
+    commands = spark.createDataFrame([(1, digits), (2, None), (3, "nobody"), (4, "0A" * 32), (5, "")], "unblock_id long, ip_hash string")
+    found = {r.unblock_id: r.ip_hash for r in addresses.packed_commands(commands).collect()}
+    assert found == {1: bytes.fromhex(digits), 2: None, 3: b"", 4: b"", 5: b""}
+
+
 def test_throttle_idle_reset(spark):
     acc, ev = _throttle(spark, [0, 3000, 6000, 9000, 9601], Throttle(limit=3, window_s=3600))
     assert acc == [True, True, False, False, True]

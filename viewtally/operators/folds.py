@@ -239,7 +239,7 @@ def _event_batch(events, arrow_schema: pa.Schema) -> pa.RecordBatch:
     cols = {
         "sk": pa.array([ROW_KEYED] * m, pa.int32()),
         "kind": pa.array([KIND_EVENT] * m, pa.int32()),
-        "ip_hash": pa.array([e[0] for e in events], pa.string()),
+        "ip_hash": pa.array([e[0] for e in events], arrow_schema.field("ip_hash").type),
         "tier": pa.array([e[1] for e in events], pa.int32()),
         "t_us": pa.array([e[2] for e in events], pa.int64()),
         "expires_us": pa.array([e[3] for e in events], pa.int64()),
@@ -289,9 +289,11 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
         fill = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in cols if c != "ip_hash"]
         # A command for one address acts inside the segment whose time span holds it;
         # outside every segment it meets fresh state and changes nothing.
-        spans = marked.where(F.col("_decide")).groupBy("ip_hash", "seg").agg(F.max("t_us").alias("_end"))
+        for_one = valid.where(F.col("ip_hash").isNotNull())
+        spans = marked.where(F.col("_decide")).join(for_one.select("ip_hash"), "ip_hash", "left_semi") \
+            .groupBy("ip_hash", "seg").agg(F.max("t_us").alias("_end"))
         cmd_t = F.unix_micros("ts")
-        keyed = valid.where(F.col("ip_hash").isNotNull()).join(spans, "ip_hash") \
+        keyed = for_one.join(spans, "ip_hash") \
             .where((cmd_t > F.col("seg")) & (cmd_t <= F.col("_end"))).select(
                 F.col("ip_hash"), *fill,
                 F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_CMD).alias("kind"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtally.config import NOT_FOUND_MAX, STORED_REFERRER_MAX
 from viewtally.functions.timecols import hour_start, utc_date
+from viewtally.operators import addresses
 
 
 def with_buckets(admitted: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def rollup_geo(admitted: DataFrame) -> DataFrame:
 
 
 def rollup_visitors(admitted: DataFrame) -> DataFrame:
-    return admitted.where(F.col("visitor_hash") != "").select("visitor_hash", "post_id", "day").distinct()
+    known = addresses.packed(admitted.where(F.col("visitor_hash") != ""))
+    return addresses.unpacked(known.select("visitor_hash", "post_id", "day").distinct())
 
 
 def rollup_sessions(admitted: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from viewtally.operators import addresses
 from viewtally.plans import store
 from viewtally.sources import schemas
 
 WHOLE = ""  # the one entry of a table that has no days
 DAY = {"hits": "date", "block_events": "date", "views": "date", "referrers": "date", "geo": "date",
        "visitors": "day", "sessions": "day", "unblocks": "date", "read_limits": "date"}
+HASHED = ("hits", "visitors", "read_limits")  # every hash in them is one that the ingest job made
 SCHEMAS = {
     "hits": schemas.JUDGED_HITS, "block_events": schemas.BLOCK_EVENTS, "views": schemas.VIEWS, "referrers": schemas.REFERRERS,
     "geo": schemas.GEO, "visitors": schemas.VISITORS, "sessions": schemas.SESSIONS, "counters": schemas.COUNTERS,
@@ -67,10 +69,12 @@ class SiteTables:
         path = os.path.join(self.root, name, run)
         day = DAY.get(name)
         if day is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=store.CODEC)
             self.days[name] = {WHOLE: run}
             return
-        rows.hint("rebalance", day).sortWithinPartitions(day, *sort_by).write.partitionBy(day).parquet(path)
+        hashed = name in HASHED
+        dealt = (addresses.packed(rows) if hashed else rows).hint("rebalance", day).sortWithinPartitions(day, *sort_by)
+        (addresses.unpacked(dealt) if hashed else dealt).write.partitionBy(day).parquet(path, compression=store.CODEC)
         kept = self.drop_days(name, replaced)
         kept.update({folder.removeprefix(f"{day}="): run for folder in store.names(self.spark, path) if "=" in folder})
 

@@ -34,6 +34,10 @@ def new_store(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Hashes and ids as text take half the space of Spark's default codec.
+CODEC = "zstd"
+
+
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
     """Write a table as Parquet, overwriting an earlier attempt at the same path.
 
@@ -57,7 +61,7 @@ def cut(df: DataFrame, name: str = "cut") -> DataFrame:
     Parquet write: unlike an RDD checkpoint it does not compute ``df`` twice.
     """
     path = new_store(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return df.sparkSession.read.parquet(path)
 
 
