@@ -23,6 +23,16 @@ def test_a_report_on_one_day_reads_that_day(spark, small_dir):
     assert files and all("date=2026-06-24/" in f for f in files)
 
 
+def test_stored_hits_have_each_hash_once(spark, tmp_path):
+    rows = [(1, "0a" * 32, "0a" * 32), (2, "0b" * 32, ""), (3, "", "")]
+    hits = spark.createDataFrame(rows, "hit_id long, ip_hash string, visitor_hash string").withColumn("date", F.lit(dt.date(2026, 6, 1)))
+    tables = SiteTables(spark, str(tmp_path))
+    tables.write("hits", hits)
+    files = spark.read.parquet(str(tmp_path / "hits"))
+    assert {r.hit_id: r.visitor_hash for r in files.collect()} == {1: None, 2: "", 3: None}
+    assert sorted(tuple(r) for r in tables.read("hits").select("hit_id", "ip_hash", "visitor_hash").collect()) == rows
+
+
 def test_no_stored_table_has_an_address(spark, small_dir):
     tables = ingested(spark, small_dir).tables
     addresses = {r.client_ip for r in guard.resolve_client_ip(spark, small_dir).collect()} - {""}

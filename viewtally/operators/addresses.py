@@ -31,14 +31,30 @@ def visitor_hash(addr: Column, ip_hash: Column) -> Column:
 HASHES = ("ip_hash", "visitor_hash")
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """The address hashes as bytes, half as long as their hex digits: for rows that are about to be shuffled."""
+def once(rows: DataFrame) -> DataFrame:
+    """Rows without the visitor hash where it only repeats the address hash: there it is NULL."""
+    if not set(HASHES) <= set(rows.columns):
+        return rows
+    return rows.withColumn("visitor_hash", F.when(~F.col("visitor_hash").eqNullSafe(F.col("ip_hash")), F.col("visitor_hash")))
+
+
+def repeated(rows: DataFrame) -> DataFrame:
+    """Rows of ``once`` with every visitor hash again."""
+    return rows.withColumn("visitor_hash", F.coalesce("visitor_hash", "ip_hash")) if set(HASHES) <= set(rows.columns) else rows
+
+
+def in_bytes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.unhex(c) for c in HASHES if c in rows.columns})
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The address hashes as bytes, half as long as their hex digits, and none twice: for rows that are about to be moved."""
+    return in_bytes(once(rows))
+
+
 def unpacked(rows: DataFrame) -> DataFrame:
     """The address hashes as hex digits again."""
-    return rows.withColumns({c: F.lower(F.hex(c)) for c in HASHES if c in rows.columns})
+    return repeated(rows).withColumns({c: F.lower(F.hex(c)) for c in HASHES if c in rows.columns})
 
 
 def packed_commands(unblocks: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def rollup_geo(admitted: DataFrame) -> DataFrame:
 
 
 def rollup_visitors(admitted: DataFrame) -> DataFrame:
-    known = addresses.packed(admitted.where(F.col("visitor_hash") != ""))
-    return addresses.unpacked(known.select("visitor_hash", "post_id", "day").distinct())
+    known = admitted.where(F.col("visitor_hash") != "").select("visitor_hash", "post_id", "day")
+    return addresses.unpacked(addresses.packed(known).distinct())
 
 
 def rollup_sessions(admitted: DataFrame) -> DataFrame:

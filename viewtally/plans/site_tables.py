@@ -25,6 +25,7 @@ WHOLE = ""  # the one entry of a table that has no days
 DAY = {"hits": "date", "block_events": "date", "views": "date", "referrers": "date", "geo": "date",
        "visitors": "day", "sessions": "day", "unblocks": "date", "read_limits": "date"}
 HASHED = ("hits", "visitors", "read_limits")  # every hash in them is one that the ingest job made
+# In the files of "hits", a visitor hash that equals the address hash is NULL; ``SiteTables.read`` puts it back.
 SCHEMAS = {
     "hits": schemas.JUDGED_HITS, "block_events": schemas.BLOCK_EVENTS, "views": schemas.VIEWS, "referrers": schemas.REFERRERS,
     "geo": schemas.GEO, "visitors": schemas.VISITORS, "sessions": schemas.SESSIONS, "counters": schemas.COUNTERS,
@@ -74,7 +75,7 @@ class SiteTables:
             return
         hashed = name in HASHED
         dealt = (addresses.packed(rows) if hashed else rows).hint("rebalance", day).sortWithinPartitions(day, *sort_by)
-        (addresses.unpacked(dealt) if hashed else dealt).write.partitionBy(day).parquet(path, compression=store.CODEC)
+        (addresses.once(addresses.unpacked(dealt)) if hashed else dealt).write.partitionBy(day).parquet(path, compression=store.CODEC)
         kept = self.drop_days(name, replaced)
         kept.update({folder.removeprefix(f"{day}="): run for folder in store.names(self.spark, path) if "=" in folder})
 
@@ -100,4 +101,4 @@ class SiteTables:
         reader = self.spark.read.option("basePath", os.path.join(self.root, name))
         if schema is None:
             return reader.parquet(*paths).drop("run")
-        return reader.schema(schema).parquet(*paths).select(*schema.names)
+        return addresses.repeated(reader.schema(schema).parquet(*paths).select(*schema.names))
