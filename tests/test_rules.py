@@ -13,6 +13,7 @@ from viewtally.functions.num import pct_change, pct_change_half_up
 from viewtally.operators import addresses, folds, rollups
 from viewtally.operators.segments import with_segments
 from viewtally.plans import health, traffic
+from viewtally.plans.ingest import throttle_gated
 from viewtally.plans.posts import search_matches
 from viewtally.sources.hits import clean_referrer, clean_session_id, parse_body
 
@@ -188,3 +189,13 @@ def test_numeric_entities_may_have_leading_zeros(spark):
 
     df = spark.createDataFrame([("it&#000000039;s &#x0000000000000000000026; &#00000000000000000000000000065;b",)], "t string")
     assert df.select(decode_entities(F.col("t"))).first()[0] == "it's & Ab"
+
+
+def test_the_hit_that_starts_a_block_tells_until_when(spark):
+    cfg = Throttle(limit=2, window_s=100, block_s=100, ban_limit=3, ban_window_s=1000, ban_s=500)
+    reason = F.when(F.col("hit_id") == 4, "duplicate")
+    hits = _hits(spark, [0, 10, 20, 30], "0a" * 32).withColumn("reject_reason", reason)
+    judged = throttle_gated(hits, None, Site(throttle=cfg))
+    end = lambda us: None if us is None else us / 1e6 - T0.timestamp()
+    rows = [(r.hit_id, r.accepted, end(r.blocked_until_us), end(r.banned_until_us)) for r in judged.orderBy("hit_id").collect()]
+    assert rows == [(1, True, None, None), (2, False, 110, None), (3, False, None, 520), (4, True, None, None)]

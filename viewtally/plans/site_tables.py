@@ -88,9 +88,14 @@ class SiteTables:
     def days_from(self, name: str, first: dt.date | str) -> list[str]:
         return [d for d in self.days.get(name, {}) if d >= str(first)]
 
-    def read(self, name: str, days: Iterable[str] | None = None) -> DataFrame:
-        """A table, or some of its days. Columns that tell the day prune the files that a filter reads."""
+    def read(self, name: str, days: Iterable[str] | None = None, more: T.StructType | None = None) -> DataFrame:
+        """A table, or some of its days. Columns that tell the day prune the files that a filter reads.
+
+        ``more`` names columns that the files have besides those of the table.
+        """
         schema, day = SCHEMAS[name], DAY.get(name)
+        if more is not None:
+            schema = T.StructType([*schema.fields, *more.fields])
         if day == "date" and "date" not in schema.names:
             schema = T.StructType([*schema.fields, T.StructField("date", T.DateType())])
         held = self.days.get(name, {})
