@@ -37,6 +37,17 @@ def _out_schema(df: DataFrame, *extra: T.StructField) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields] + list(extra))
 
 
+SINCE = ("viewing_since_us", "busy_since_us")
+
+
+def lags(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each time since when a row's browser or address has been active, as the time that has passed until the row.
+
+    Most of these are zero or short and take little space while rows are moved. A second call gives the times again.
+    """
+    return rows.withColumns({c: F.unix_micros("ts") - F.col(c) for c in columns or SINCE if c in rows.columns})
+
+
 # --------------------------------------------------------------------------
 # Dedup of repeat views per (browser, post)
 # --------------------------------------------------------------------------
@@ -109,7 +120,7 @@ def dedup_views(hits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 # --------------------------------------------------------------------------
 
 ROW_GLOBAL, ROW_KEYED, ROW_PASS = 0, 1, 2          # partition sort groups
-KIND_CMD, KIND_HIT = 0, 1                          # a command acts before a hit at the same time
+KIND_CMD, KIND_HIT, KIND_PLACE = 0, 1, 2           # a command acts before a hit at the same time
 STARTS = {1: "blocked_until_us", 2: "banned_until_us"}  # set on the hit that starts a block or ban, by tier
 
 
@@ -180,6 +191,7 @@ def _throttle_fn(cfg: Throttle, reset_us: int):
         state = None
         gi = 0
         hit_key, last_t, since = None, NEG, NEG
+        place_key = place = None
         for rb in batches:
             n = rb.num_rows
             if n == 0:
@@ -194,6 +206,8 @@ def _throttle_fn(cfg: Throttle, reset_us: int):
             accepted = np.ones(n, dtype=bool)
             begun = t.copy()
             until: dict[int, list[int | None]] = {tr: [None] * n for tr in STARTS}
+            located = "found" in rb.schema.names
+            found = rb.column("found").to_pylist() if located else [None] * n
             for i in range(n):
                 g = sk[i]
                 if g == ROW_GLOBAL:
@@ -207,7 +221,12 @@ def _throttle_fn(cfg: Throttle, reset_us: int):
                     g_tiers = [x[1] for x in ordered]
                 k = keys[i]
                 ti = int(t[i])
+                if kind[i] == KIND_PLACE:   # comes before all else of its key
+                    place_key, place = (k, segs[i]), found[i]
+                    continue
                 if kind[i] == KIND_HIT:
+                    if (k, segs[i]) == place_key:
+                        found[i] = place
                     if (k, segs[i]) != hit_key or ti - last_t > reset_us:
                         since = ti
                     hit_key, last_t, begun[i] = (k, segs[i]), ti, since
@@ -226,6 +245,8 @@ def _throttle_fn(cfg: Throttle, reset_us: int):
                 for tr, _, expires in ev:
                     until[tr][i] = expires
             keep = (kind == KIND_HIT) & (sk != ROW_GLOBAL)
+            if located:
+                rb = rb.set_column(rb.schema.get_field_index("found"), "found", pa.array(found, pa.string()))
             out = rb.append_column("accepted", pa.array(accepted)).append_column("busy_since_us", pa.array(begun))
             for tr, name in STARTS.items():
                 out = out.append_column(name, pa.array(until[tr], pa.int64()))
@@ -239,7 +260,7 @@ def reset_us(cfg: Throttle) -> int:
 
 
 def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_SITE,
-             decide: Column | None = None) -> DataFrame:
+             decide: Column | None = None, countries: DataFrame | None = None) -> DataFrame:
     """Run the throttle and ban over ``hits`` in (ts, hit_id) order per ip_hash.
 
     ``hits`` must have hit_id, ts and ip_hash; other columns pass through.
@@ -251,6 +272,10 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
     every input hit once, with ``accepted``. ``blocked_until_us`` and ``banned_until_us``
     are set on the hit that starts a block or ban. ``busy_since_us`` tells when the
     address's requests began without a pause that clears its state.
+
+    With ``countries`` (hashed, found; one row per address hash), deciding hits also
+    get their address's ``found``: it travels to where they are judged, so they are
+    not shuffled once more to be joined.
     """
     n = _shuffle_partitions(hits) * 4
     cols = hits.columns
@@ -294,6 +319,14 @@ def throttle(hits: DataFrame, unblocks: DataFrame | None, site: Site = DEFAULT_S
             F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("part"),
         )
         merged = merged.unionByName(keyed.select(*rows.columns)).unionByName(everyone.select(*rows.columns))
+    if countries is not None:
+        # An address whose hits are split needs its country in every segment.
+        split = marked.where(F.col("_decide") & (F.col("seg") != 0)).select("ip_hash", "seg").distinct()
+        places = countries.select(F.col("hashed").alias("ip_hash"), "found")
+        places = places.withColumn("seg", F.lit(0).cast("long")).unionByName(places.join(split, "ip_hash"))
+        merged = merged.unionByName(places.select(
+            "ip_hash", "found", F.lit(ROW_KEYED).alias("sk"), F.lit(KIND_PLACE).alias("kind"), F.lit(NEG).alias("t_us"),
+            F.lit(0).cast("long").alias("row_id"), "seg", F.pmod(F.hash("ip_hash", "seg"), F.lit(n)).alias("part")), allowMissingColumns=True)
     prepared = (
         merged.repartition(_shuffle_partitions(hits), "part")
         .drop("part")

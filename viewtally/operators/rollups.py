@@ -9,6 +9,8 @@ the same table as one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ from viewtally.functions.timecols import hour_start, utc_date
 from viewtally.operators import addresses
 
 
+#: Deals rows, which have ``day``, to tasks by day and by ``part``, a column that it adds and that follows from the given columns.
+Deal = Callable[..., DataFrame]
+
+
+def undealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Leaves it to Spark where rows go."""
+    return rows.withColumn("part", F.lit(0))
+
+
 def with_buckets(admitted: DataFrame) -> DataFrame:
     return admitted.withColumn("hour", hour_start(F.col("ts"))).withColumn("day", utc_date(F.col("ts")))
 
@@ -25,21 +36,21 @@ def rollup_views(admitted: DataFrame) -> DataFrame:
     return admitted.groupBy("post_id", "hour").agg(F.count("*").alias("views"))
 
 
-def rollup_referrers(admitted: DataFrame) -> DataFrame:
-    return (
-        admitted.where(F.col("referrer") != "")
-        .withColumn("referrer", F.substring("referrer", 1, STORED_REFERRER_MAX))
-        .groupBy("post_id", "hour", "referrer").agg(F.count("*").alias("views"))
-    )
+def rollup_referrers(admitted: DataFrame, deal: Deal = undealt) -> DataFrame:
+    known = admitted.where(F.col("referrer") != "").select("post_id", "hour", "day", F.substring("referrer", 1, STORED_REFERRER_MAX).alias("referrer"))
+    groups = deal(known, "post_id", "hour", "referrer").groupBy("day", "part", "post_id", "hour", "referrer")
+    return groups.agg(F.count("*").alias("views")).drop("day", "part")
 
 
-def rollup_geo(admitted: DataFrame) -> DataFrame:
-    return admitted.groupBy("post_id", "hour", "country_code").agg(F.count("*").alias("views"))
+def rollup_geo(admitted: DataFrame, deal: Deal = undealt) -> DataFrame:
+    groups = deal(admitted.select("post_id", "hour", "day", "country_code"), "post_id", "hour", "country_code").groupBy(
+        "day", "part", "post_id", "hour", "country_code")
+    return groups.agg(F.count("*").alias("views")).drop("day", "part")
 
 
-def rollup_visitors(admitted: DataFrame) -> DataFrame:
-    known = admitted.where(F.col("visitor_hash") != "").select("visitor_hash", "post_id", "day")
-    return addresses.unpacked(addresses.packed(known).distinct())
+def rollup_visitors(admitted: DataFrame, deal: Deal = undealt) -> DataFrame:
+    known = addresses.packed(admitted.where(F.col("visitor_hash") != "").select("visitor_hash", "post_id", "day"))
+    return addresses.unpacked(deal(known, "visitor_hash").distinct().drop("part"))
 
 
 def rollup_sessions(admitted: DataFrame) -> DataFrame:

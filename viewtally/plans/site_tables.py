@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from viewtally.operators import addresses
+from viewtally.operators import addresses, folds
 from viewtally.plans import store
 from viewtally.sources import schemas
 
@@ -64,8 +64,12 @@ class SiteTables:
         store.write_text_once(self.spark, os.path.join(self._versions(), f"{self.version + 1:09d}.json"), text)
         self.version += 1
 
-    def write(self, name: str, rows: DataFrame, replaced: Iterable[str] = (), sort_by: tuple[str, ...] = ()) -> None:
-        """Store ``rows`` in place of the days they have and of the days ``replaced`` (all of a table without days)."""
+    def write(self, name: str, rows: DataFrame, replaced: Iterable[str] = (), sort_by: tuple[str, ...] = (),
+              dealt: bool = False) -> None:
+        """Store ``rows`` in place of the days they have and of the days ``replaced`` (all of a table without days).
+
+        Rows that are ``dealt`` to tasks by day already are not shuffled again.
+        """
         run = f"run={uuid.uuid4().hex[:12]}"
         path = os.path.join(self.root, name, run)
         day = DAY.get(name)
@@ -74,8 +78,9 @@ class SiteTables:
             self.days[name] = {WHOLE: run}
             return
         hashed = name in HASHED
-        dealt = (addresses.packed(rows) if hashed else rows).hint("rebalance", day).sortWithinPartitions(day, *sort_by)
-        (addresses.once(addresses.unpacked(dealt)) if hashed else dealt).write.partitionBy(day).parquet(path, compression=store.CODEC)
+        rows = folds.lags(addresses.packed(rows)) if hashed else rows
+        rows = (rows if dealt else rows.hint("rebalance", day)).sortWithinPartitions(day, *sort_by)
+        (addresses.once(addresses.unpacked(folds.lags(rows))) if hashed else rows).write.partitionBy(day).parquet(path, compression=store.CODEC)
         kept = self.drop_days(name, replaced)
         kept.update({folder.removeprefix(f"{day}="): run for folder in store.names(self.spark, path) if "=" in folder})
 
